@@ -9,8 +9,11 @@ are promised; a nested table's rows are not read as rows of the outer one.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
+from pyspark import cloudpickle
+
 
 class _FirstTableParser(HTMLParser):
     def __init__(self, table_class: str):
@@ -98,3 +101,8 @@ def table_rows(html: str | None, table_class: str) -> list[tuple[int, bool, list
     if p.state == "inside":
         p._close_row()
     return [(i, r["has_th"], [("".join(c[0]), c[1]) for c in r["cells"]]) for i, r in enumerate(p.rows)]
+
+
+# Executors need not have this package installed: functions of this module
+# travel with the task instead of being imported by name on the workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

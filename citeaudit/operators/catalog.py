@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citeaudit import params, schemas
-from citeaudit.functions.html_cells import table_rows
+from citeaudit.functions import html_cells
 
 # Cells plus one marker row (null cell_pos) for table rows without td cells.
 _ROW_CELLS = T.StructType([
@@ -35,7 +35,7 @@ def _row_cells(list_pages: DataFrame, table_class: str) -> DataFrame:
         for pdf in batches:
             out = []
             for list_id, html in zip(pdf["list_id"], pdf["html"]):
-                for tr_pos, has_th, cells in table_rows(html, table_class):
+                for tr_pos, has_th, cells in html_cells.table_rows(html, table_class):
                     if has_th:
                         continue
                     if not cells:

@@ -121,3 +121,60 @@ def tag_pages_job(spark: SparkSession, root: str, list_id: int = params.CATALOG_
 def load_rated_sources_job(spark: SparkSession, root: str, list_id: int = params.CATALOG_LIST_ID) -> DataFrame:
     return load_rated_sources(Tables(spark, root).rating_rows, list_id).select(
         "list_id", "source", "source_id", "category", "first_pos")
+
+
+def join_pages_items_job(spark: SparkSession, root: str, list_id: int = params.CATALOG_LIST_ID) -> DataFrame:
+    from citeaudit.operators.items import join_pages_items
+    tables = Tables(spark, root)
+    return join_pages_items(tag_pages(scanned_articles(tables), rated_lookup(tables, list_id)), linked_items(tables))
+
+
+def explode_hits_job(spark: SparkSession, root: str, list_id: int = params.CATALOG_LIST_ID) -> DataFrame:
+    from citeaudit.operators.items import explode_hits
+    return explode_hits(join_pages_items_job(spark, root, list_id))
+
+
+def nested_page_source_counts(spark: SparkSession, root: str, list_id: int = params.CATALOG_LIST_ID) -> DataFrame:
+    """The counts by the nested route: tag pages, join links, explode hits, count.
+
+    Gives the same rows as `page_source_counts`; kept to check the two routes agree.
+    """
+    from citeaudit.operators.items import count_hits
+    return count_hits(explode_hits_job(spark, root, list_id))
+
+
+def audit_from_list_pages(spark: SparkSession, root: str, list_id: int = 5, work_dir: str | None = None) -> DataFrame:
+    """Run the whole audit from one fetched rating page.
+
+    Builds the list's catalog, writes it as CSV, reads it back, validates its
+    statuses and derives the lookup from the CSV, then counts as
+    `page_source_counts` and writes the counts as Parquet.  `work_dir`
+    defaults to a new folder below the session's checkpoint folder.
+    """
+    from citeaudit.operators import catalog as cat
+    from citeaudit.operators.lookup import build_source_lookup
+    from citeaudit.runtime import materialize, scratch_path
+    from citeaudit.sources.catalog_csv import read_catalog_csv, write_catalog_csv
+
+    tables = Tables(spark, root)
+    work_dir = work_dir or scratch_path(spark, "audit")
+    catalog = cat.build_catalog(tables.list_pages.where(F.col("list_id") == list_id), tables.source_groups)
+    csv_dir = f"{work_dir}/catalog"
+    write_catalog_csv(catalog, csv_dir)
+    exported = read_catalog_csv(spark, f"{csv_dir}/list_id={list_id}", list_id=list_id)
+    lookup = materialize(build_source_lookup(exported, [list_id]))
+    counts = page_source_counts_from(tables, lookup)
+    out = f"{work_dir}/counts"
+    write_parquet(counts, out)
+    return spark.read.parquet(out)
+
+
+def page_source_counts_written(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """`page_source_counts` written as Parquet (to `out`, or a new scratch folder) and read back."""
+    from citeaudit.runtime import scratch_path
+    return run_page_source_counts(spark, root, out or scratch_path(spark, "counts"))
+
+
+def page_source_counts_title_free_written(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from citeaudit.runtime import scratch_path
+    return run_page_source_counts(spark, root, out or scratch_path(spark, "counts-title-free"), with_title=False)
