@@ -16,8 +16,14 @@ from citeaudit.plans.audit import linked_items, page_source_counts, rated_lookup
 from citeaudit.runtime import bounded_broadcast
 from citeaudit.sources.tables import Tables, scan_articles
 
-UNRELIABLE = F.col("category") <= params.UNRELIABLE_MAX
-DEPRECATED = F.col("category") <= params.DEPRECATED_MAX
+def unreliable():
+    """Rated Generally unreliable or worse."""
+    return F.col("category") <= params.UNRELIABLE_MAX
+
+def deprecated():
+    """Rated Deprecated or Blacklisted."""
+    return F.col("category") <= params.DEPRECATED_MAX
+
 
 
 def _counts(spark: SparkSession, root: str) -> DataFrame:
@@ -45,8 +51,8 @@ def edition_reliability_profile(spark: SparkSession, root: str) -> DataFrame:
     g = (f.groupBy("wiki_db")
          .agg(F.sum("count").alias("hits"),
               F.sum(F.col("count") * F.col("category")).alias("_wsum"),
-              F.sum(F.when(UNRELIABLE, F.col("count")).otherwise(0)).alias("_unrel"),
-              F.sum(F.when(DEPRECATED, F.col("count")).otherwise(0)).alias("_depr")))
+              F.sum(F.when(unreliable(), F.col("count")).otherwise(0)).alias("_unrel"),
+              F.sum(F.when(deprecated(), F.col("count")).otherwise(0)).alias("_depr")))
     # One row per edition: ranking them in one partition is bounded by the number of editions.
     w = Window.orderBy(F.desc("unreliable_share"), "wiki_db")
     return (g.select("wiki_db", "hits",
@@ -71,7 +77,7 @@ def source_usage_by_edition(spark: SparkSession, root: str) -> DataFrame:
 
 def top_unreliable_sources_per_edition(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k most cited sources rated Generally unreliable or worse, per edition."""
-    f = _counts(spark, root).where(UNRELIABLE)
+    f = _counts(spark, root).where(unreliable())
     g = (f.groupBy("wiki_db", "source_id", "category")
          .agg(F.sum("count").alias("hits"), F.count_distinct("page_id").alias("pages")))
     w = Window.partitionBy("wiki_db").orderBy(F.desc("hits"), F.desc("pages"), "source_id")
@@ -82,7 +88,7 @@ def top_unreliable_sources_per_edition(spark: SparkSession, root: str, k: int =
 
 def distrusted_sources_abroad(spark: SparkSession, root: str, home: str = params.ENGLISH) -> DataFrame:
     """Sources deprecated or blacklisted by the home list that other editions still cite."""
-    f = _counts(spark, root).where(DEPRECATED)
+    f = _counts(spark, root).where(deprecated())
     per_ed = (f.groupBy("source_id", "category", "wiki_db")
               .agg(F.sum("count").alias("hits"), F.count_distinct("page_id").alias("pages")))
     abroad = F.col("wiki_db") != home
@@ -103,7 +109,7 @@ def distrusted_sources_abroad(spark: SparkSession, root: str, home: str = params
 def _persistence_inputs(spark: SparkSession, root: str, home: str):
     tables = Tables(spark, root)
     f = _counts(spark, root)
-    pairs = (f.where((F.col("wiki_db") == home) & UNRELIABLE)
+    pairs = (f.where((F.col("wiki_db") == home) & unreliable())
              .select("item_id", "source_id", "category").distinct())
     texts = (scan_articles(tables.articles).where(F.col("revision_text").isNotNull())
              .select("wiki_db", "page_id").distinct())
@@ -149,7 +155,7 @@ def edition_pair_source_overlap(spark: SparkSession, root: str) -> DataFrame:
     f = _counts(spark, root)
     sets = (f.groupBy("wiki_db")
             .agg(F.array_sort(F.collect_set("source_id")).alias("s"),
-                 F.array_sort(F.collect_set(F.when(UNRELIABLE, F.col("source_id")))).alias("u")))
+                 F.array_sort(F.collect_set(F.when(unreliable(), F.col("source_id")))).alias("u")))
     a = sets.select(F.col("wiki_db").alias("edition_a"), F.col("s").alias("sa"), F.col("u").alias("ua"))
     b = bounded_broadcast(sets.select(F.col("wiki_db").alias("edition_b"), F.col("s").alias("sb"),
                                       F.col("u").alias("ub")), max_rows=10_000)
@@ -186,7 +192,7 @@ def item_edition_coverage(spark: SparkSession, root: str, home: str = params.ENG
                  F.max((F.col("wiki_db") == home).cast("int")).cast("boolean").alias("has_enwiki")))
     cited = (f.groupBy("item_id")
              .agg(F.count_distinct("wiki_db").alias("cited_editions"),
-                  F.count_distinct(F.when(UNRELIABLE, F.col("wiki_db"))).alias("unreliable_editions")))
+                  F.count_distinct(F.when(unreliable(), F.col("wiki_db"))).alias("unreliable_editions")))
     return (base.join(cited, "item_id", "left")
             .select("item_id", "editions", "has_enwiki",
                     F.coalesce("cited_editions", F.lit(0)).alias("cited_editions"),

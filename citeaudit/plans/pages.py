@@ -20,7 +20,10 @@ from citeaudit.plans.audit import linked_items, rated_lookup
 from citeaudit.sources.tables import Tables, scan_articles
 
 ROW_KEYS = [*PAGE_KEYS, "_h"]
-UNRELIABLE = F.col("category") <= params.UNRELIABLE_MAX
+def unreliable():
+    """Rated Generally unreliable or worse."""
+    return F.col("category") <= params.UNRELIABLE_MAX
+
 
 
 def hashed_rows(articles: DataFrame, snapshot: str = params.TEXT_SNAPSHOT, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -53,7 +56,7 @@ def page_reliability_score(spark: SparkSession, root: str) -> DataFrame:
     return (distinct_hits(rows, lookup).groupBy(*PAGE_KEYS)
             .agg(F.count("*").alias("hits"), F.count_distinct("source_id").alias("sources"),
                  F.avg("category").alias("mean_category"),
-                 F.count(F.when(UNRELIABLE, 1)).alias("unreliable_hits"),
+                 F.count(F.when(unreliable(), 1)).alias("unreliable_hits"),
                  F.min("category").alias("worst_category")))
 
 
@@ -98,7 +101,7 @@ def first_unreliable_citation_position(spark: SparkSession, root: str) -> DataFr
     """Where in an article its first citation of a non-authoritative source appears."""
     _, rows, lookup = _inputs(spark, root)
     hits = distinct_hits(rows, lookup).select(*ROW_KEYS, "ref_pos", "category")
-    first = (hits.where(UNRELIABLE).groupBy(*ROW_KEYS).agg(F.min("ref_pos").alias("first_pos")))
+    first = (hits.where(unreliable()).groupBy(*ROW_KEYS).agg(F.min("ref_pos").alias("first_pos")))
     worst = (hits.join(first, ROW_KEYS).where(F.col("ref_pos") == F.col("first_pos"))
              .groupBy(*ROW_KEYS, "first_pos").agg(F.min("category").alias("worst_category")))
     n = distinct_rows(rows).select(*ROW_KEYS, "_n")
@@ -193,6 +196,6 @@ def sampled_unreliable_share(spark: SparkSession, root: str, fraction: float = 0
     sample = rows.where(F.col("revision_text").isNotNull() & keep)
     pages = distinct_rows(sample).groupBy("wiki_db").agg(F.count("*").alias("sampled_pages"))
     hits = (distinct_hits(sample, lookup).groupBy("wiki_db")
-            .agg(F.count("*").alias("sampled_hits"), F.count(F.when(UNRELIABLE, 1)).alias("_u")))
+            .agg(F.count("*").alias("sampled_hits"), F.count(F.when(unreliable(), 1)).alias("_u")))
     return (hits.join(pages, "wiki_db")
             .select("wiki_db", "sampled_pages", "sampled_hits", (F.col("_u") / F.col("sampled_hits")).alias("share_est")))
