@@ -180,3 +180,35 @@ def catalog_source_reconciliation(spark: SparkSession, root: str, export_list: i
         F.coalesce("in_page", F.lit(False)).alias("in_page"),
         "export_category", "page_category",
         F.coalesce(F.col("export_category") == F.col("page_category"), F.lit(False)).alias("agree"))
+
+
+def rating_at_revision_time(spark: SparkSession, root: str, current_list: int = 5,
+                            list_ids: list[int] | None = None) -> DataFrame:
+    """Each cited source with the rating in force when the citing revision was saved.
+
+    Matching uses the current list's lookup.  The list in force is the latest
+    fetch at or before the revision's timestamp; the fetches form a small,
+    size-checked table, joined by a broadcast range condition.
+    """
+    from citeaudit.plans.pages import ROW_KEYS, distinct_hits, hashed_rows
+    from citeaudit.runtime import bounded_broadcast
+
+    tables = Tables(spark, root)
+    list_ids = list_ids or ENGLISH_LISTS
+    lookups = built_lookup(tables, sorted(set(list_ids) | {current_list}))
+    now = lookups.where(F.col("list_id") == current_list)
+    rows = hashed_rows(tables.articles, extra=("revision_timestamp",))
+    hits = distinct_hits(rows, now, extra=["source"])
+    per_source = (hits.groupBy(*ROW_KEYS, "source", "category")
+                  .agg(F.count("*").alias("hits")))
+    stamps = rows.select(*ROW_KEYS, "revision_timestamp").distinct()
+    fetches = bounded_broadcast(tables.list_pages.where(F.col("list_id").isin(list_ids))
+                                .select(F.col("list_id").alias("_list"), "fetched_at"), max_rows=100_000)
+    in_force = (stamps.join(fetches, F.col("fetched_at") <= F.col("revision_timestamp"), "left")
+                .groupBy(*ROW_KEYS, "revision_timestamp")
+                .agg(F.max_by("_list", F.struct("fetched_at", "_list")).alias("list_in_force")))
+    then = lookups.select(F.col("list_id").alias("list_in_force"), "source", F.col("category").alias("category_then"))
+    return (per_source.join(in_force, ROW_KEYS)
+            .join(then, ["list_in_force", "source"], "left")
+            .select("wiki_db", "page_id", "revision_id", "source", "revision_timestamp", "list_in_force",
+                    "category_then", F.col("category").alias("category_now"), "hits"))
