@@ -164,3 +164,84 @@ def stream_lag_monitor(spark: SparkSession, root: str, out: str | None = None, c
         open_days = open_days.where(F.col("day") >= F.to_date(F.date_trunc("day", wm)))
         closed = closed.where(F.col("day") < F.to_date(F.date_trunc("day", wm)))
     return closed.unionByName(open_days)
+
+
+ALERT = T.StructType([
+    T.StructField("event_id", T.LongType()), T.StructField("wiki_db", T.StringType()),
+    T.StructField("page_id", T.LongType()), T.StructField("revision_id", T.LongType()),
+    T.StructField("rev_timestamp", T.TimestampType()), T.StructField("source_id", T.IntegerType()),
+    T.StructField("category", T.IntegerType()),
+])
+SOURCE_SET = T.ArrayType(schemas.HIT)
+SEEN = T.StructType([
+    T.StructField("wiki_db", T.StringType()), T.StructField("page_id", T.LongType()),
+    T.StructField("revision_id", T.LongType()), T.StructField("has_text", T.BooleanType()),
+    T.StructField("s", SOURCE_SET),
+])
+PENDING = T.StructType([
+    T.StructField("event_id", T.LongType()), T.StructField("wiki_db", T.StringType()),
+    T.StructField("page_id", T.LongType()), T.StructField("revision_id", T.LongType()),
+    T.StructField("parent_revision_id", T.LongType()), T.StructField("rev_timestamp", T.TimestampType()),
+    T.StructField("s", SOURCE_SET),
+])
+
+
+def distrusted_sets(rows: DataFrame, lookup: DataFrame, keys: list[str], max_category: int) -> DataFrame:
+    """Per row: `has_text` and `s`, the sorted set of (source_id, category) hits at or below `max_category`."""
+    hits = page_hits(rows, lookup, keys).where(F.col("category") <= max_category)
+    sets = hits.groupBy(*keys).agg(F.array_sort(F.collect_set(F.struct("source_id", "category"))).alias("_s"))
+    return (rows.select(*keys, F.col("revision_text").isNotNull().alias("has_text"))
+            .join(sets, keys, "left")
+            .withColumn("s", F.coalesce("_s", F.array().cast(SOURCE_SET))).drop("_s"))
+
+
+def streaming_unreliable_additions(spark: SparkSession, root: str, out: str | None = None,
+                                   checkpoint: str | None = None, list_id: int = params.CATALOG_LIST_ID,
+                                   max_category: int = params.DEPRECATED_MAX) -> DataFrame:
+    """Alert on revisions adding a deprecated or blacklisted source absent from their parent revision.
+
+    The parent is looked up among the article rows (any snapshot) and every
+    event seen so far.  Revisions whose parent has not arrived yet wait in a
+    pending table and are resolved when it arrives, so arrival order and
+    lateness do not change the alerts.  The per-page state (seen revisions,
+    pending events) lives in the job folder, one folder per micro-batch, so
+    a restart resumes from it and a replayed batch replaces its own output.
+    """
+    out, checkpoint = paths(spark, "unreliable-additions", out, checkpoint)
+    state = f"{out.rstrip('/')}_state"
+    tables = Tables(spark, root)
+    lookup = _lookup(spark, root, list_id)
+    page_rev = ["wiki_db", "page_id", "revision_id"]
+    article_index = materialize(
+        distrusted_sets(tables.articles.select(*page_rev, "revision_text"), lookup, page_rev, max_category)
+        .groupBy(*page_rev).agg(F.max("has_text").alias("has_text"), F.first("s").alias("s")))
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        events = batch.select(*EVENT_KEYS, "parent_revision_id", "revision_text")
+        sets = materialize(distrusted_sets(events, lookup, [*EVENT_KEYS, "parent_revision_id"], max_category))
+        write_batch(sets.select(*SEEN.fieldNames()), f"{state}/seen", batch_id)
+        pending = read_batches(spark, f"{state}/pending", PENDING).where(F.col("batch_id") < batch_id)
+        last = pending.select(F.max("batch_id").alias("batch_id"))
+        pending = pending.join(last, "batch_id", "left_semi").drop("batch_id")
+        candidates = sets.where("has_text").select(*PENDING.fieldNames()).unionByName(pending)
+        seen = read_batches(spark, f"{state}/seen", SEEN).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        parents = (seen.unionByName(article_index).groupBy(*page_rev)
+                   .agg(F.max("has_text").alias("p_text"), F.first("s").alias("p_s"))
+                   .withColumnRenamed("revision_id", "parent_revision_id"))
+        matched = candidates.join(parents, ["wiki_db", "page_id", "parent_revision_id"], "left")
+        created = F.col("parent_revision_id").isNull()
+        resolved = matched.where(created | F.col("p_text").isNotNull())
+        added = F.array_except("s", F.coalesce("p_s", F.array().cast(SOURCE_SET)))
+        alerts = (resolved.where(created | F.col("p_text"))
+                  .select(*EVENT_KEYS, F.explode(added).alias("h"))
+                  .select(*EVENT_KEYS, "h.source_id", "h.category"))
+        write_batch(alerts, out, batch_id)
+        still = matched.where(~created & F.col("p_text").isNull()).select(*PENDING.fieldNames())
+        write_batch(still, f"{state}/pending", batch_id)
+
+    events = (deduplicated(revision_stream(spark, root))
+              .where(F.col("page_namespace") == params.ARTICLE_NAMESPACE))
+    q = (events.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    run_to_end(q)
+    return read_batches(spark, out, ALERT).drop("batch_id")
