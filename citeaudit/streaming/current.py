@@ -24,7 +24,8 @@ from citeaudit.operators.citations import page_hits
 from citeaudit.plans.audit import counts_with_links, linked_items, page_source_hits, rated_lookup
 from citeaudit.runtime import materialize
 from citeaudit.sources.tables import Tables, scan_articles
-from citeaudit.streaming.source import paths, read_batches, revision_stream, run_to_end, write_batch
+from citeaudit.streaming.source import (paths, read_batches, revision_stream, revision_table, run_to_end,
+                                        write_batch)
 
 PAGE = ["wiki_db", "page_id"]
 CURRENT = T.StructType([
@@ -166,7 +167,7 @@ def citation_lifespans(spark: SparkSession, root: str, list_id: int = params.CAT
     """
     tables = Tables(spark, root)
     lookup = rated_lookup(tables, list_id)
-    events = (tables.revisions.dropDuplicates(["event_id"])
+    events = (revision_table(spark, root).dropDuplicates(["event_id"])
               .select(*PAGE, "revision_id", "rev_timestamp", "revision_text", "change_type"))
     chain = base_pages(tables.articles).select(*events.columns).unionByName(events)
     pos = F.row_number().over(Window.partitionBy(*PAGE).orderBy("rev_timestamp", "revision_id"))

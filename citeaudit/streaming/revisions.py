@@ -11,8 +11,8 @@ from citeaudit.operators.citations import page_hits, tag_pages
 from citeaudit.operators.lookup import load_rated_sources
 from citeaudit.runtime import materialize
 from citeaudit.sources.tables import Tables
-from citeaudit.streaming.source import (deduplicated, latest_watermark, paths, read_batches, revision_stream,
-                                        run_to_end, write_batch)
+from citeaudit.streaming.source import (deduplicated, paths, read_batches, revision_stream,
+                                        revision_table, run_to_end, write_batch)
 
 EVENT_KEYS = ["event_id", "wiki_db", "page_id", "revision_id", "rev_timestamp"]
 
@@ -94,7 +94,7 @@ def streaming_hourly_source_hits(spark: SparkSession, root: str, out: str | None
     Windows are emitted to the sink once the watermark (24 hours behind the
     latest edit time) has passed their end, so each is written exactly once.
     The returned table adds, at read time, the windows a finished input
-    leaves open; they are computed from the last day of events only.
+    leaves open; they are computed from the events after the last emitted window.
     """
     out, checkpoint = paths(spark, "hourly-hits", out, checkpoint)
     lookup = _lookup(spark, root, list_id)
@@ -108,14 +108,13 @@ def streaming_hourly_source_hits(spark: SparkSession, root: str, out: str | None
          .outputMode("append").trigger(availableNow=True).start())
     run_to_end(q)
     closed = spark.read.schema(HOURLY).parquet(out)
-    wm = latest_watermark(q)
-    tail = Tables(spark, root).revisions.dropDuplicates(["event_id"])
-    if wm is not None:
-        tail = tail.where(F.col("rev_timestamp") >= wm - F.expr("INTERVAL 1 HOUR"))
-    open_windows = _hourly(_timely_hits(tail, lookup, max_lag))
-    if wm is not None:
-        open_windows = open_windows.where(F.col("window_end") > wm)
-    return closed.unionByName(open_windows)
+    # Windows are emitted in time order, so every hour before the last emitted
+    # window's end is closed and every hour from there on is still open.
+    cut = closed.select(F.max("window_end")).scalar()
+    tail = revision_table(spark, root).dropDuplicates(["event_id"])
+    if cut is not None:
+        tail = tail.where(F.col("rev_timestamp") >= F.lit(cut))
+    return closed.unionByName(_hourly(_timely_hits(tail, lookup, max_lag)))
 
 
 LAG = T.StructType([
@@ -155,15 +154,12 @@ def stream_lag_monitor(spark: SparkSession, root: str, out: str | None = None, c
          .outputMode("append").trigger(availableNow=True).start())
     run_to_end(q)
     closed = spark.read.schema(LAG).parquet(out)
-    wm = latest_watermark(q)
-    tail = Tables(spark, root).revisions
-    if wm is not None:
-        tail = tail.where(F.col("received_at") >= F.date_trunc("day", wm))
-    open_days = _lag(tail, stream=False, late_seconds=late_seconds)
-    if wm is not None:
-        open_days = open_days.where(F.col("day") >= F.to_date(F.date_trunc("day", wm)))
-        closed = closed.where(F.col("day") < F.to_date(F.date_trunc("day", wm)))
-    return closed.unionByName(open_days)
+    # Days are emitted in order: days after the last emitted one are still open.
+    last = closed.select(F.max("day")).scalar()
+    tail = revision_table(spark, root)
+    if last is not None:
+        tail = tail.where(F.to_date("received_at") > F.lit(last))
+    return closed.unionByName(_lag(tail, stream=False, late_seconds=late_seconds))
 
 
 ALERT = T.StructType([
@@ -190,9 +186,13 @@ def distrusted_sets(rows: DataFrame, lookup: DataFrame, keys: list[str], max_cat
     """Per row: `has_text` and `s`, the sorted set of (source_id, category) hits at or below `max_category`."""
     hits = page_hits(rows, lookup, keys).where(F.col("category") <= max_category)
     sets = hits.groupBy(*keys).agg(F.array_sort(F.collect_set(F.struct("source_id", "category"))).alias("_s"))
-    return (rows.select(*keys, F.col("revision_text").isNotNull().alias("has_text"))
-            .join(sets, keys, "left")
-            .withColumn("s", F.coalesce("_s", F.array().cast(SOURCE_SET))).drop("_s"))
+    left = rows.select(*keys, F.col("revision_text").isNotNull().alias("has_text")).alias("r")
+    right = sets.alias("h")
+    # Keys may hold nulls (a creation has no parent), so they are compared null-safely.
+    cond = [F.col(f"r.{k}").eqNullSafe(F.col(f"h.{k}")) for k in keys]
+    return (left.join(right, cond, "left")
+            .select(*[F.col(f"r.{k}") for k in keys], "r.has_text",
+                    F.coalesce("h._s", F.array().cast(SOURCE_SET)).alias("s")))
 
 
 def streaming_unreliable_additions(spark: SparkSession, root: str, out: str | None = None,

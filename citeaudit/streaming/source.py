@@ -29,6 +29,12 @@ def revision_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
     return reader.parquet(os.path.join(root, "revisions*.parquet"))
 
 
+def revision_table(spark: SparkSession, root: str) -> DataFrame:
+    """The same revision files read as a batch table."""
+    return (spark.read.schema(schemas.REVISIONS).option("basePath", root)
+            .parquet(os.path.join(root, "revisions*.parquet")))
+
+
 def deduplicated(events: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     """Drop redelivered events.
 
@@ -72,10 +78,3 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to its own folder, replacing a partial earlier attempt."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
-def latest_watermark(query: StreamingQuery):
-    """The event-time watermark of the query's last batch, as a timestamp column literal (or None)."""
-    progress = query.lastProgress or {}
-    wm = (progress.get("eventTime") or {}).get("watermark")
-    return F.to_timestamp(F.lit(wm)) if wm else None
