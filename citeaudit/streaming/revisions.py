@@ -110,7 +110,7 @@ def streaming_hourly_source_hits(spark: SparkSession, root: str, out: str | None
     closed = spark.read.schema(HOURLY).parquet(out)
     # Windows are emitted in time order, so every hour before the last emitted
     # window's end is closed and every hour from there on is still open.
-    cut = closed.select(F.max("window_end")).scalar()
+    cut = closed.select(F.max("window_end")).first()[0]
     tail = revision_table(spark, root).dropDuplicates(["event_id"])
     if cut is not None:
         tail = tail.where(F.col("rev_timestamp") >= F.lit(cut))
@@ -155,7 +155,7 @@ def stream_lag_monitor(spark: SparkSession, root: str, out: str | None = None, c
     run_to_end(q)
     closed = spark.read.schema(LAG).parquet(out)
     # Days are emitted in order: days after the last emitted one are still open.
-    last = closed.select(F.max("day")).scalar()
+    last = closed.select(F.max("day")).first()[0]
     tail = revision_table(spark, root)
     if last is not None:
         tail = tail.where(F.to_date("received_at") > F.lit(last))
