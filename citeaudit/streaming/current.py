@@ -74,8 +74,8 @@ def maintain_current_pages(spark: SparkSession, root: str, out: str | None = Non
         items = materialize(linked_items(tables))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        changes = materialize(_newest(batch.select(*CURRENT.fieldNames())))
-        write_batch(changes, f"{out}/changes", batch_id)
+        write_batch(_newest(batch.select(*CURRENT.fieldNames())), f"{out}/changes", batch_id)
+        changes = spark.read.schema(CURRENT).parquet(f"{out}/changes/batch_id={batch_id}")
         if with_counts:
             write_batch(_batch_counts(changes, lookup, items), f"{out}/counts", batch_id)
 
@@ -170,11 +170,15 @@ def citation_lifespans(spark: SparkSession, root: str, list_id: int = params.CAT
     events = (revision_table(spark, root).dropDuplicates(["event_id"])
               .select(*PAGE, "revision_id", "rev_timestamp", "revision_text", "change_type"))
     chain = base_pages(tables.articles).select(*events.columns).unionByName(events)
-    pos = F.row_number().over(Window.partitionBy(*PAGE).orderBy("rev_timestamp", "revision_id"))
-    chain = materialize(chain.withColumn("_pos", pos))
-    members = chain.select(*PAGE, "_pos", "revision_id", "rev_timestamp")
+    # Members are identified by a hash of the whole member, so only this
+    # text-free projection is shuffled to order each page's chain.
+    chain = chain.withColumn("_m", F.xxhash64(*chain.columns))
+    pos = F.row_number().over(Window.partitionBy(*PAGE).orderBy("rev_timestamp", "revision_id", "_m"))
+    members = materialize(chain.select(*PAGE, "_m", "revision_id", "rev_timestamp").withColumn("_pos", pos))
     live = chain.where(F.col("change_type") != "delete")
-    cited = page_hits(live, lookup, [*PAGE, "_pos"]).select(*PAGE, "_pos", "source_id").distinct()
+    cited = (page_hits(live, lookup, [*PAGE, "_m"]).select(*PAGE, "_m", "source_id").distinct()
+             .join(members.select(*PAGE, "_m", "_pos"), [*PAGE, "_m"])
+             .select(*PAGE, "_pos", "source_id").distinct())
     island = F.col("_pos") - F.row_number().over(Window.partitionBy(*PAGE, "source_id").orderBy("_pos"))
     runs = (cited.withColumn("_island", island)
             .groupBy(*PAGE, "source_id", "_island")
