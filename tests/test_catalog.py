@@ -19,6 +19,7 @@ def row(name, status="Generally reliable", sources="", summary="sum"):
             f"<td><a href=\"#d\">1</a></td><td>2020\n</td><td>{summary}</td><td>{sources}</td></tr>")
 
 
+# Made-up rating table covering the cell and group rules.
 HEADER = "<tr><th>Source</th><th>Status</th></tr>"
 TABLE = ('<table class="wikitable sortable">' + HEADER
          + row("H2", sources=search("a.example") + search("b.example"))          # tr 1

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from citeaudit.functions.citations import citation_bodies
 from citeaudit.operators.citations import extract_citations, match_sources, tag_pages
 
+# Made-up article snippets for the extraction rules.
 EXTRACTION_CASES = [
     ("a<ref>A</ref>b<ref name=n>B</ref>", ["A", "B"]),
     ("<ref>A\nB</ref>", ["A\nB"]),
@@ -44,7 +45,8 @@ def test_extract_citations_positions_and_repeats(spark):
                    ("enwiki", 1, 10, 1, "B"), ("enwiki", 1, 10, 1, "B")]
 
 
-_REFERENCE_PATTERN = re.compile(r"<ref[^/]*?>(.*?)</ref>?", re.DOTALL)
+# The direct lazy pattern for citation bodies, quadratic on unclosed tags but fine for short strings.
+_DIRECT_PATTERN = re.compile(r"<ref[^/]*?>(.*?)</ref>?", re.DOTALL)
 
 
 @settings(max_examples=60, deadline=None)
@@ -53,7 +55,7 @@ _REFERENCE_PATTERN = re.compile(r"<ref[^/]*?>(.*?)</ref>?", re.DOTALL)
 def test_split_extraction_equals_direct_pattern(spark, parts):
     text = "".join(parts)
     got = spark.range(1).select(citation_bodies(F.lit(text)).alias("b")).first().b
-    assert got == _REFERENCE_PATTERN.findall(text)
+    assert got == _DIRECT_PATTERN.findall(text)
 
 
 # Catalog of the matching cases: row_pos, source, status.

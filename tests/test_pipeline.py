@@ -10,6 +10,7 @@ from citeaudit import schemas
 from citeaudit.plans import audit
 from tests.conftest import rows
 
+# Made-up catalog, articles and links for the golden case.
 CATALOG = [(0, "good.example", "Generally reliable"), (1, "mixed.example", "No consensus"),
            (2, "mixed.example/blogs", "Generally unreliable"), (3, "old.example", "Generally unreliable"),
            (4, "spam.example", "Blacklisted"), (5, "old.example", "Deprecated")]
