@@ -44,9 +44,9 @@ def _row_cells(list_pages: DataFrame, table_class: str) -> DataFrame:
                         out.append((list_id, tr_pos, cell_pos, text, anchors))
             yield pd.DataFrame(out, columns=["list_id", "tr_pos", "cell_pos", "text", "anchors"])
 
-    # One page per task where possible: pages are parsed in Python, so spread them out.
-    pages = list_pages.select("list_id", "html").repartition("list_id")
-    return pages.mapInPandas(parse, _ROW_CELLS)
+    # Pages are parsed where they are read: the list-page table is small and
+    # fixed, and spreading it out costs more Python worker start-ups than it saves.
+    return list_pages.select("list_id", "html").mapInPandas(parse, _ROW_CELLS)
 
 
 def extract_table_cells(list_pages: DataFrame, table_class: str = params.TABLE_CLASS) -> DataFrame:
