@@ -225,7 +225,10 @@ def streaming_unreliable_additions(spark: SparkSession, root: str, out: str | No
         pending = pending.join(last, "batch_id", "left_semi").drop("batch_id")
         candidates = sets.where("has_text").select(*PENDING.fieldNames()).unionByName(pending)
         seen = read_batches(spark, f"{state}/seen", SEEN).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        parents = (seen.unionByName(article_index).groupBy(*page_rev)
+        # Only the pages of this batch's candidates can hold their parents.
+        wanted = candidates.select("wiki_db", "page_id").distinct()
+        parents = (seen.unionByName(article_index).join(wanted, ["wiki_db", "page_id"], "left_semi")
+                   .groupBy(*page_rev)
                    .agg(F.max("has_text").alias("p_text"), F.first("s").alias("p_s"))
                    .withColumnRenamed("revision_id", "parent_revision_id"))
         matched = candidates.join(parents, ["wiki_db", "page_id", "parent_revision_id"], "left")
