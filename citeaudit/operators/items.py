@@ -12,12 +12,12 @@ PAGE_JOIN_KEYS = ["wiki_db", "page_id"]
 def page_items(scanned_links: DataFrame, with_title: bool = True) -> DataFrame:
     """Distinct links (item_id, wiki_db, page_id[, page_title]); a null title is a value.
 
-    The rows are first hash-partitioned on the page key, so the distinct
-    runs without its own shuffle and a later join on (wiki_db, page_id)
-    reuses the partitioning.
+    The distinct deduplicates map-side before its shuffle, so repeated link
+    rows collapse where they are read even when one link is repeated
+    very many times.
     """
     cols = LINK_COLUMNS if with_title else LINK_COLUMNS[:3]
-    return scanned_links.select(*cols).repartition(*PAGE_JOIN_KEYS).distinct()
+    return scanned_links.select(*cols).distinct()
 
 
 def group_item_pages(scanned_links: DataFrame) -> DataFrame:

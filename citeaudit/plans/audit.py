@@ -43,10 +43,9 @@ def page_source_hits(scanned: DataFrame, lookup: DataFrame) -> DataFrame:
 
     Repeated article rows count again, as every row contributes its hits.
     """
-    # Hash-partitioning the (few) hits on the page key once lets the count,
-    # the join to the links and the final sum all reuse that partitioning.
+    # Counted map-side before any shuffle: copies of one article (a hot group)
+    # collapse in their own task instead of landing together in one partition.
     return (page_hits(scanned, lookup)
-            .repartition(*PAGE_JOIN_KEYS)
             .groupBy("wiki_db", "page_id", "revision_id", "source_id", "category")
             .agg(F.count("*").alias("hits")))
 
