@@ -115,3 +115,20 @@ def test_repartitioning_changes_nothing(spark, sf001):
 
     t2 = Shuffled(spark, sf001)
     assert rows(page_source_counts_from(t2, rated_lookup(t2))) == base
+
+
+def test_audit_from_list_page_uses_its_written_catalog(spark, sf001):
+    from citeaudit.operators import catalog as cat
+    from citeaudit.operators.lookup import build_source_lookup
+    from citeaudit.plans.audit import page_source_counts_from
+    from citeaudit.sources.tables import Tables
+    work = tempfile.mkdtemp(prefix="citeaudit-audit-")
+    got = rows(audit.audit_from_list_pages(spark, sf001, list_id=5, work_dir=work))
+    t = Tables(spark, sf001)
+    built = cat.build_catalog(t.list_pages.where("list_id = 5"), t.source_groups)
+    expected = rows(page_source_counts_from(t, build_source_lookup(built, [5])))
+    assert got == expected and len(got) > 0
+    written = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(
+        f"{work}/catalog/list_id=5")
+    assert written.columns == ["name", "status", "discussions", "last_discussed", "summary", "source"]
+    assert [r.source for r in written.collect()] == [r.source for r in built.orderBy("row_pos").collect()]
