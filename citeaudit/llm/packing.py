@@ -172,13 +172,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         *[c for c in pieces.columns if c != "salt"], (F.col("sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset")
 
 
-def packed_documents(spark: SparkSession, docs: DataFrame, vocabulary_file: str) -> DataFrame:
-    """Where each piece of `docs` lies in the packed sequences, with a checksum of its ids."""
-    pieces = token_pieces(docs, vocabulary_file).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(materialize(pieces, "pieces"))
+def packed_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
+    """Pieces of `docs` with their ids and where each lies in the packed sequences."""
+    return pack(materialize(token_pieces(docs, vocabulary_file), "pieces"))
 
 
 def packed_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """All `documents` as packed sequences, by the byte-level vocabulary in the folder TOKENIZER_DIR."""
-    return packed_documents(spark, spark.read.parquet(f"{folder}/documents.parquet"),
-                            os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Where each piece of all `documents` lies in the packed sequences, with a checksum of its ids.
+
+    The vocabulary is `byte_bpe_50k.json` in the folder TOKENIZER_DIR.
+    """
+    pieces = token_pieces(spark.read.parquet(f"{folder}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack(materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

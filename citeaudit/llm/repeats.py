@@ -188,14 +188,14 @@ def _compare(length: int):
 
 
 def with_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, text, found) for each row of `docs`: runs of windows (start, windows) that start earlier in the corpus.
+    """`docs` (doc_id, text and more) with `found`: runs of windows (start, windows) that start earlier in the corpus.
 
     Texts count as UTF-8 bytes, null as empty, and are ordered by doc_id.
     Repeated rows are one text.  Rows whose doc_id is null or belongs to
     different texts have no place in the order: they are kept whole, and nothing
     repeats them.  `length` is from 2 * ANCHOR to 255.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.drop("found").withColumn("doc_id", F.col("doc_id").cast("long"))
     mark = F.xxhash64(F.coalesce("text", F.lit("")))
     shared = materialize(texts.groupBy("doc_id").agg(F.min(mark).alias("a"), F.max(mark).alias("b")).where("a != b").select("doc_id"), "shared")
     ordered = texts.where("doc_id is not null")
@@ -251,7 +251,7 @@ def whole_characters(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[in
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, text) with each repeated passage cut out, but for parts of characters at its ends."""
+    """`docs` with each repeated passage cut out of the text, but for parts of characters at its ends."""
     @F.pandas_udf("string")
     def kept(texts: pd.Series, found: pd.Series) -> pd.Series:
         def cut(text, runs):
@@ -260,7 +260,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             data = text.encode()
             return without(data, whole_characters(data, covered(runs, length))).decode()
         return pd.Series([cut(t, r) for t, r in zip(texts, found, strict=True)], dtype=object)
-    return with_repeats(docs, length).select("doc_id", kept("text", "found").alias("text"))
+    return with_repeats(docs, length).withColumn("text", kept("text", "found")).drop("found")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,5 +272,5 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
             data, spans = (text or "").encode(), covered(runs, LENGTH)
             rows.append((len(data), sum(b - a for a, b in spans), len(spans), hashlib.sha256(without(data, spans)).hexdigest()))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
-    found = with_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
+    found = with_repeats(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
     return found.select("doc_id", digest("text", "found").alias("d")).select("doc_id", "d.*")

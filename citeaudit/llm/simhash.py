@@ -131,6 +131,19 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, max_bits: int = MAX_BIT
     return marked.join(grouped.join(least, "component").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, words: int = WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of `docs` for each group of near copies: that with the smallest doc_id.
+
+    Rows without a doc_id stay.  Rows that share one are taken for the same document.
+    """
+    groups = materialize(near_duplicates(docs, words, max_bits), "groups").where("doc_id is not null")
+    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
+    kept = docs.join(copies, "doc_id", "left_anti")
+    if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint in hexadecimal and near-copy group of every document."""
     found = near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -98,4 +98,4 @@ def test_documents(spark, tmp_path):
         ends = [0, *(o + n for o, n in sorted(placed))]
         assert [o for o, _ in sorted(placed)] == ends[:-1] and ends[-1] <= 1024
     assert len(places) == -(-sum(whole.values()) // 1024)
-    assert packing.packed_documents(spark, df.limit(0), FILE).count() == 0
+    assert packing.packed_documents(df.limit(0), FILE).count() == 0
