@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0  # below the lowest score, for a character without a piece
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000
+TEXTS_AT_ONCE = 300
 SHORT = 48  # bytes of a word that is solved together with others
 
 
@@ -181,7 +182,8 @@ class Pieces:
         cut = [self.words.findall((" " + t).replace(" ", MARKER)) if t else [] for t in texts]
         new = sorted({w for words in cut for w in words if w not in known}, key=len)
         if len(known) + len(new) > KNOWN_WORDS:
-            known = {w: known[w] for words in cut for w in words if w in known}
+            known.clear()
+            new = sorted({w for words in cut for w in words}, key=len)
         short = [w for w in new if len(w.encode()) <= SHORT and "\0" not in w]
         for at in range(0, len(short), 20_000):
             known.update(self.solve(short[at:at + 20_000]))
@@ -202,7 +204,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces, known = shared.value, {}
-        for frame in frames:
+        for frame in (f.iloc[at:at + TEXTS_AT_ONCE] for f in frames for at in range(0, len(f), TEXTS_AT_ONCE)):
             ids = pieces.encode([t or "" for t in frame["text"]], known)
             yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "ids": ids,
                                 "decoded": [pieces.decode(i) for i in ids]})
