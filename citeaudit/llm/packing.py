@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from citeaudit.runtime import materialize
 
 CAPACITY, END_ID = 1024, 2
+TEXTS_AT_ONCE = 300  # bounds the ids that a task holds
 MIN_SALTS, PIECES_PER_SALT = 64, 1_000_000
 # How GPT-2 style byte-level vocabularies split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -55,7 +56,7 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, capacity: int = CAPACITY
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = byte_bpe(vocabulary.value)
-        for frame in frames:
+        for frame in (f.iloc[at:at + TEXTS_AT_ONCE] for f in frames for at in range(0, len(f), TEXTS_AT_ONCE)):
             out = []
             for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
                 ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], dtype="<u4")
