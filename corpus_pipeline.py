@@ -9,6 +9,8 @@ executor costs only work of the current stage.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +19,33 @@ from citeaudit.llm import packing, quality, repeats, secrets, simhash
 from citeaudit.runtime import materialize
 
 
+ROWS_TO_PYTHON = 1000  # texts are long: fewer of them than Spark's default go to a Python task at once
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """`stage` with the session's Arrow batches set to ROWS_TO_PYTHON rows."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_TO_PYTHON)
+        return stage(spark, docs, folder)
+    return run_stage
+
+
+@in_small_batches
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the classifier, trained on `labels`, rejects."""
     model = quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.where(quality.quality_score(F.col("text"), model) >= quality.THRESHOLD)
 
 
+@in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     return simhash.without_near_duplicates(docs)
 
 
+@in_small_batches
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents of which nothing is left go."""
     had_text = docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -36,11 +54,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+@in_small_batches
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials in the texts by their kind."""
     return secrets.redact(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents in pieces, each with its place in a training sequence."""
     return packing.packed_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
