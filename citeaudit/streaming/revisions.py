@@ -60,8 +60,9 @@ def streaming_tag_revisions(spark: SparkSession, root: str, out: str | None = No
     return read_batches(spark, out, TAGGED).drop("batch_id")
 
 
-def _lag_seconds() -> F.Column:
-    return F.floor((F.unix_micros("received_at") - F.unix_micros("rev_timestamp")) / F.lit(1_000_000))
+def _lag_micros() -> F.Column:
+    """Delay between edit and arrival at full precision; limits are compared with this, not with whole seconds."""
+    return F.unix_micros("received_at") - F.unix_micros("rev_timestamp")
 
 
 HOURLY = T.StructType([
@@ -82,7 +83,7 @@ def _hourly(hits: DataFrame) -> DataFrame:
 
 
 def _timely_hits(events: DataFrame, lookup: DataFrame, max_lag_seconds: int) -> DataFrame:
-    timely = events.where(_lag_seconds() <= max_lag_seconds)
+    timely = events.where(_lag_micros() <= max_lag_seconds * 1_000_000)
     return page_hits(timely, lookup, ["event_id", "wiki_db", "revision_id", "rev_timestamp"])
 
 
@@ -128,13 +129,13 @@ LAG = T.StructType([
 def _lag(rows: DataFrame, stream: bool, late_seconds: int) -> DataFrame:
     if stream:
         rows = rows.withWatermark("received_at", "1 hour")
-    lag = _lag_seconds()
+    lag = _lag_micros()
     per_event = (rows.groupBy(F.window("received_at", "1 day").alias("window"), "wiki_db", "event_id")
                  .agg(F.count("*").alias("copies"), F.max(lag).alias("lag")))
     per_day = (per_event.groupBy("window", "wiki_db")
                .agg(F.sum("copies").alias("deliveries"), F.count("*").alias("events"),
-                    F.count(F.when(F.col("lag") > late_seconds, 1)).alias("late_events"),
-                    F.max("lag").alias("max_lag_seconds")))
+                    F.count(F.when(F.col("lag") > late_seconds * 1_000_000, 1)).alias("late_events"),
+                    F.floor(F.max("lag") / 1_000_000).alias("max_lag_seconds")))
     return per_day.select("wiki_db", F.to_date("window.start").alias("day"),
                           F.col("deliveries").cast("bigint").alias("deliveries"), "events",
                           (F.col("deliveries") - F.col("events")).cast("bigint").alias("redeliveries"),
