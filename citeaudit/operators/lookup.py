@@ -31,9 +31,11 @@ def catalog_problems(catalog: DataFrame, codes: dict[str, int] | None = None,
 
 
 def validate_catalog(catalog: DataFrame, codes: dict[str, int] | None = None,
-                     check_source: bool = True, show: int = 20) -> None:
+                     check_source: bool = True, show: int = 200) -> None:
     """Fail, naming the offending rows, when any row has a bad status or source.
 
+    Of more than `show` such rows the others are counted; `catalog_problems` lists them all.
+
     Runs one job over the (small) catalog before anything is counted.
     """
     bad = catalog_problems(catalog, codes, check_source)
@@ -41,6 +43,8 @@ def validate_catalog(catalog: DataFrame, codes: dict[str, int] | None = None,
     if rows:
         listed = "; ".join(f"list {r.list_id} row {r.row_pos} source={r.source!r} status={r.status!r} ({r.problem})"
                            for r in rows)
+        if len(rows) == show:
+            listed += f"; {bad.count()} rows in all"
         raise InvalidCatalogError(f"catalog rows outside the rating scale: {listed}")
 
 

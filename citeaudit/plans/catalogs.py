@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citeaudit import params
 from citeaudit.operators import catalog as cat
 from citeaudit.operators.lookup import build_source_lookup, encode_status, load_rated_sources, status_label_audit
-from citeaudit.runtime import materialize
+from citeaudit.runtime import materialize, scratch_path
 from citeaudit.sources.catalog_csv import write_catalog_csv
 from citeaudit.sources.sinks import write_parquet
 from citeaudit.sources.tables import Tables
@@ -58,11 +58,6 @@ def filter_valid_sources_job(spark: SparkSession, root: str) -> DataFrame:
             .select("list_id", "row_pos", "name", "status", "source"))
 
 
-def build_catalog_job(spark: SparkSession, root: str) -> DataFrame:
-    tables = Tables(spark, root)
-    return cat.build_catalog(tables.list_pages, tables.source_groups)
-
-
 def catalog_row_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     return cat.catalog_row_rejects(_parsed(Tables(spark, root)))
 
@@ -72,14 +67,18 @@ def group_expansion_report_job(spark: SparkSession, root: str) -> DataFrame:
     return cat.group_expansion_report(tables.list_pages, tables.source_groups)
 
 
-def run_build_catalog(spark: SparkSession, root: str, csv_out: str, rejects_out: str) -> DataFrame:
-    """Build every list's catalog, write one CSV per list and the rejected rows as Parquet."""
+def run_build_catalog(spark: SparkSession, root: str, csv_out: str | None = None,
+                      rejects_out: str | None = None) -> DataFrame:
+    """Build every list's catalog, write one CSV per list and the rejected rows as Parquet.
+
+    Outputs without a given folder go to new ones below the checkpoint folder.
+    """
     tables = Tables(spark, root)
     parsed = materialize(_parsed(tables))
     catalog = cat.filter_valid_sources(cat.catalog_candidates(cat.rating_records(parsed), tables.source_groups))
     catalog = materialize(catalog.select("list_id", "row_pos", *cat.RECORD_FIELDS, "source"))
-    write_parquet(cat.catalog_row_rejects(parsed), rejects_out)
-    write_catalog_csv(catalog, csv_out)
+    write_parquet(cat.catalog_row_rejects(parsed), rejects_out or scratch_path(spark, "catalog-rejects"))
+    write_catalog_csv(catalog, csv_out or scratch_path(spark, "catalog-csv"))
     return catalog
 
 

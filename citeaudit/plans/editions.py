@@ -233,12 +233,15 @@ def source_hit_pareto(spark: SparkSession, root: str) -> DataFrame:
             .select("wiki_db", "source_id", "rank", "hits", "cumulative_hits", "cumulative_share"))
 
 
-def approx_distinct_pages_per_source(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of the distinct pages citing each rated source."""
+def approx_distinct_pages_per_source(spark: SparkSession, root: str, log2_size: int = 15) -> DataFrame:
+    """HyperLogLog estimate of the distinct pages citing each rated source.
+
+    A sketch lists its members while they are few, so small counts are all but exact.
+    """
     f = _counts(spark, root)
     return (f.groupBy("source_id")
             .agg(F.first("category").alias("category"),
-                 F.approx_count_distinct(F.struct("wiki_db", "page_id"), rsd).cast("double").alias("pages_est")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("wiki_db", "page_id"), log2_size)).cast("double").alias("pages_est")))
 
 
 def title_inflated_counts(spark: SparkSession, root: str) -> DataFrame:

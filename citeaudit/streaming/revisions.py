@@ -11,7 +11,7 @@ from citeaudit.operators.citations import page_hits, tag_pages
 from citeaudit.operators.lookup import load_rated_sources
 from citeaudit.runtime import materialize
 from citeaudit.sources.tables import Tables
-from citeaudit.streaming.source import (deduplicated, paths, read_batches, revision_stream,
+from citeaudit.streaming.source import (new_events, paths, read_batches, revision_stream,
                                         revision_table, run_to_end, write_batch)
 
 EVENT_KEYS = ["event_id", "wiki_db", "page_id", "revision_id", "rev_timestamp"]
@@ -26,11 +26,15 @@ def streaming_revision_dedup(spark: SparkSession, root: str, out: str | None = N
                              checkpoint: str | None = None) -> DataFrame:
     """Land the revision stream in a Parquet table exactly once, dropping redelivered events."""
     out, checkpoint = paths(spark, "revision-dedup", out, checkpoint)
-    q = (deduplicated(revision_stream(spark, root)).writeStream
-         .format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start())
+    state = f"{out.rstrip('/')}_state"
+
+    def land_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(new_events(batch, batch_id, state), out, batch_id)
+
+    q = (revision_stream(spark, root).writeStream.foreachBatch(land_batch).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
     run_to_end(q)
-    return spark.read.schema(schemas.REVISIONS).parquet(out)
+    return read_batches(spark, out, schemas.REVISIONS).drop("batch_id")
 
 
 TAGGED = T.StructType([
@@ -48,12 +52,13 @@ def streaming_tag_revisions(spark: SparkSession, root: str, out: str | None = No
     folder, so a replayed batch replaces its earlier attempt.
     """
     out, checkpoint = paths(spark, "tag-revisions", out, checkpoint)
+    state = f"{out.rstrip('/')}_state"
     lookup = _lookup(spark, root, list_id)
 
     def tag_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(tag_pages(batch, lookup, EVENT_KEYS), out, batch_id)
+        write_batch(tag_pages(new_events(batch, batch_id, state), lookup, EVENT_KEYS), out, batch_id)
 
-    events = deduplicated(revision_stream(spark, root)).where(F.col("page_namespace") == params.ARTICLE_NAMESPACE)
+    events = revision_stream(spark, root).where(F.col("page_namespace") == params.ARTICLE_NAMESPACE)
     q = (events.writeStream.foreachBatch(tag_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     run_to_end(q)
@@ -72,19 +77,22 @@ HOURLY = T.StructType([
 ])
 
 
-def _hourly(hits: DataFrame) -> DataFrame:
-    per_rev = (hits.groupBy(F.window("rev_timestamp", "1 hour").alias("window"), "source_id", "category",
-                            "wiki_db", "revision_id")
-               .agg(F.count("*").alias("h")))
-    per_source = (per_rev.groupBy("window", "source_id", "category")
-                  .agg(F.sum("h").alias("hits"), F.count("*").alias("revisions")))
-    return per_source.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                             "source_id", "category", F.col("hits").cast("bigint").alias("hits"), "revisions")
+REVISION_HITS = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("source_id", T.IntegerType()),
+    T.StructField("category", T.IntegerType()), T.StructField("wiki_db", T.StringType()),
+    T.StructField("revision_id", T.LongType()), T.StructField("hits", T.LongType()),
+    T.StructField("day", T.DateType()),
+])
+CLOCK = T.StructType([T.StructField("newest", T.TimestampType())])
 
 
-def _timely_hits(events: DataFrame, lookup: DataFrame, max_lag_seconds: int) -> DataFrame:
-    timely = events.where(_lag_micros() <= max_lag_seconds * 1_000_000)
-    return page_hits(timely, lookup, ["event_id", "wiki_db", "revision_id", "rev_timestamp"])
+def _hourly(hits: DataFrame) -> DataFrame:
+    """Hits and citing revisions per hour and source, from rows of REVISION_HITS."""
+    per_revision = hits.groupBy("window_start", "source_id", "category", "wiki_db", "revision_id").agg(F.sum("hits").alias("h"))
+    per_source = per_revision.groupBy("window_start", "source_id", "category").agg(
+        F.sum("h").alias("hits"), F.count("*").alias("revisions"))
+    return per_source.select("window_start", (F.col("window_start") + F.expr("interval 1 hour")).alias("window_end"),
+                             "source_id", "category", "hits", "revisions")
 
 
 def streaming_hourly_source_hits(spark: SparkSession, root: str, out: str | None = None,
@@ -92,30 +100,42 @@ def streaming_hourly_source_hits(spark: SparkSession, root: str, out: str | None
                                  max_lag_hours: int = 24) -> DataFrame:
     """Rated-source hits per hour of edit time, ignoring events that arrive over a day late.
 
-    Windows are emitted to the sink once the watermark (24 hours behind the
-    latest edit time) has passed their end, so each is written exactly once.
-    The returned table adds, at read time, the windows a finished input
-    leaves open; they are computed from the events after the last emitted window.
+    An hour is written to `out` once the newest arrival is `max_lag_hours`
+    past its end.  Should a file that was held up still bring hits for it, the
+    whole hour is written again; its latest batch counts.  The returned table
+    adds the hours that are still open.
     """
     out, checkpoint = paths(spark, "hourly-hits", out, checkpoint)
+    state = f"{out.rstrip('/')}_state"
     lookup = _lookup(spark, root, list_id)
-    max_lag = max_lag_hours * 3600
-    # One watermark, on edit time: copies are identical, so (event_id, rev_timestamp)
-    # finds every copy, and no event within the lag limit is ever behind it.
-    events = (revision_stream(spark, root).withWatermark("rev_timestamp", f"{max_lag_hours} hours")
-              .dropDuplicates(["event_id", "rev_timestamp"]))
-    q = (_hourly(_timely_hits(events, lookup, max_lag)).writeStream
-         .format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start())
+    start = F.unix_micros("window_start")
+
+    def closed_until(before_batch: int) -> int:
+        """Start of the last hour that was closed before a batch, in microseconds."""
+        clock = read_batches(spark, f"{state}/clock", CLOCK).where(F.col("batch_id") < before_batch)
+        newest = clock.select(F.coalesce(F.unix_micros(F.max("newest")), F.lit(0))).first()[0]
+        return newest - (max_lag_hours + 1) * 3_600_000_000
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        timely = new_events(batch, batch_id, state).where(_lag_micros() <= max_lag_hours * 3_600_000_000)
+        hits = page_hits(timely, lookup, ["event_id", "wiki_db", "revision_id", "rev_timestamp"])
+        hits = hits.groupBy(F.window("rev_timestamp", "1 hour")["start"].alias("window_start"), "source_id", "category",
+                            "wiki_db", "revision_id").agg(F.count("*").alias("hits"))
+        write_batch(hits.withColumn("day", F.to_date("window_start")), f"{state}/hits", batch_id, "day")
+        write_batch(batch.select(F.max("received_at").alias("newest")), f"{state}/clock", batch_id)
+        known = read_batches(spark, f"{state}/hits", REVISION_HITS).where(F.col("batch_id") <= batch_id)
+        due = known.where((start <= closed_until(batch_id + 1)) & (
+            (start > closed_until(batch_id)) | (F.col("batch_id") == batch_id))).select("day", "window_start").distinct()
+        write_batch(_hourly(known.join(due, ["day", "window_start"], "left_semi")), out, batch_id)
+
+    q = (revision_stream(spark, root).writeStream.foreachBatch(count_batch).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
     run_to_end(q)
-    closed = spark.read.schema(HOURLY).parquet(out)
-    # Windows are emitted in time order, so every hour before the last emitted
-    # window's end is closed and every hour from there on is still open.
-    cut = closed.select(F.max("window_end")).first()[0]
-    tail = revision_table(spark, root).dropDuplicates(["event_id"])
-    if cut is not None:
-        tail = tail.where(F.col("rev_timestamp") >= F.lit(cut))
-    return closed.unionByName(_hourly(_timely_hits(tail, lookup, max_lag)))
+    written = read_batches(spark, out, HOURLY)
+    latest = written.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
+    closed = written.join(latest, ["window_start", "batch_id"], "left_semi").drop("batch_id")
+    still_open = read_batches(spark, f"{state}/hits", REVISION_HITS).where(start > closed_until(1 << 62))
+    return closed.unionByName(_hourly(still_open))
 
 
 LAG = T.StructType([
@@ -218,12 +238,11 @@ def streaming_unreliable_additions(spark: SparkSession, root: str, out: str | No
         .groupBy(*page_rev).agg(F.max("has_text").alias("has_text"), F.first("s").alias("s")))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        events = batch.select(*EVENT_KEYS, "parent_revision_id", "revision_text")
+        events = new_events(batch, batch_id, state).select(*EVENT_KEYS, "parent_revision_id", "revision_text")
         sets = materialize(distrusted_sets(events, lookup, [*EVENT_KEYS, "parent_revision_id"], max_category))
         write_batch(sets.select(*SEEN.fieldNames()), f"{state}/seen", batch_id)
-        pending = read_batches(spark, f"{state}/pending", PENDING).where(F.col("batch_id") < batch_id)
-        last = pending.select(F.max("batch_id").alias("batch_id"))
-        pending = pending.join(last, "batch_id", "left_semi").drop("batch_id")
+        # Each batch writes all that still waits, so the one before holds the whole set, even if that is empty.
+        pending = read_batches(spark, f"{state}/pending", PENDING).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
         candidates = sets.where("has_text").select(*PENDING.fieldNames()).unionByName(pending)
         seen = read_batches(spark, f"{state}/seen", SEEN).where(F.col("batch_id") <= batch_id).drop("batch_id")
         # Only the pages of this batch's candidates can hold their parents.
@@ -243,8 +262,7 @@ def streaming_unreliable_additions(spark: SparkSession, root: str, out: str | No
         still = matched.where(~created & F.col("p_text").isNull()).select(*PENDING.fieldNames())
         write_batch(still, f"{state}/pending", batch_id)
 
-    events = (deduplicated(revision_stream(spark, root))
-              .where(F.col("page_namespace") == params.ARTICLE_NAMESPACE))
+    events = revision_stream(spark, root).where(F.col("page_namespace") == params.ARTICLE_NAMESPACE)
     q = (events.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     run_to_end(q)

@@ -11,14 +11,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from citeaudit import schemas
 from citeaudit.runtime import scratch_path
 
-# Copies of one event are identical, arrival time included, and events arrive
-# in arrival-time order; state for duplicate detection is kept this long.
-DEDUP_DELAY = "1 hour"
+ARRIVED = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("arrival_day", T.DateType())])
 
 
 def revision_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,16 +34,21 @@ def revision_table(spark: SparkSession, root: str) -> DataFrame:
             .parquet(os.path.join(root, "revisions*.parquet")))
 
 
-def deduplicated(events: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop redelivered events.
+def new_events(batch: DataFrame, batch_id: int, state: str) -> DataFrame:
+    """One row for each event of a micro-batch that no earlier batch held.
 
-    Redelivered copies are identical, arrival time included, so keying on
-    (event_id, received_at) with a watermark on the arrival time finds every
-    copy while keeping only a bounded window of keys in state.  Late edits
-    (old `rev_timestamp`) are kept however late: lateness is measured on the
-    arrival time, which only moves forward.
+    Redelivered copies are identical, arrival time included, so only ids that
+    arrived on the days of this batch are searched.  Files may come in any
+    order and any time late.  The ids are kept under `state`, one folder per
+    batch, so a replayed batch finds the same events again.
     """
-    return events.withWatermark("received_at", delay).dropDuplicates(["event_id", "received_at"])
+    day = F.coalesce(F.to_date("received_at"), F.to_date(F.lit("1970-01-01")))
+    ids = batch.select("event_id", day.alias("arrival_day")).distinct()
+    write_batch(ids, f"{state}/events", batch_id, "arrival_day")
+    held = read_batches(batch.sparkSession, f"{state}/events", ARRIVED)
+    days = [r.arrival_day for r in held.where(F.col("batch_id") == batch_id).select("arrival_day").distinct().collect()]
+    earlier = held.where((F.col("batch_id") < batch_id) & F.col("arrival_day").isin(days)).select("event_id")
+    return batch.dropDuplicates(["event_id"]).join(earlier, "event_id", "left_anti").select(batch.columns)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -65,7 +69,6 @@ def paths(spark: SparkSession, name: str, out: str | None, checkpoint: str | Non
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows written per micro-batch under `path/batch_id=N`, with `batch_id`; empty if none yet."""
-    from pyspark.sql import types as T
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     try:
         return spark.read.schema(full).parquet(path)
@@ -75,6 +78,6 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
     """Write one micro-batch's rows to its own folder, replacing a partial earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batch_id={batch_id}")

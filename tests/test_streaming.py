@@ -60,14 +60,17 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_resume_after_stop(spark, split_root, name):
+ANY_ORDER = ["streaming_revision_dedup", "streaming_unreliable_additions", "streaming_hourly_source_hits"]
+
+
+@pytest.mark.parametrize("name, order", [(n, (0, 1, 2)) for n in sorted(JOBS)] + [(n, (2, 1, 0)) for n in ANY_ORDER])
+def test_resume_after_stop(spark, split_root, name, order):
     root = Path(tempfile.mkdtemp(prefix="citeaudit-resume-"))
     for t in ("articles", "item_links", "rating_rows"):
         shutil.copy(split_root / f"{t}.parquet", root / f"{t}.parquet")
     out = str(root / "out")
     job = JOBS[name]
-    for i in range(3):
+    for i in order:
         shutil.copy(split_root / "staged" / f"revisions_{i}.parquet", root / f"revisions_{i}.parquet")
         got = _rows(job(spark, str(root), out=out).collect())
     assert got == _expected(root, name) and len(got) > 0
@@ -79,7 +82,7 @@ def test_tagging_resumes_without_duplicates(spark, split_root):
     root = Path(tempfile.mkdtemp(prefix="citeaudit-tag-"))
     shutil.copy(split_root / "rating_rows.parquet", root / "rating_rows.parquet")
     out = str(root / "out")
-    for i in range(3):
+    for i in (2, 0, 1):
         shutil.copy(split_root / "staged" / f"revisions_{i}.parquet", root / f"revisions_{i}.parquet")
         tagged = revisions.streaming_tag_revisions(spark, str(root), out=out)
     ids = [r.event_id for r in tagged.select("event_id").collect()]
