@@ -83,9 +83,9 @@ def run_build_catalog(spark: SparkSession, root: str, csv_out: str | None = None
 
 
 def built_lookup(tables: Tables, list_ids: list[int]) -> DataFrame:
-    """Validated lookups of built catalogs, materialized once (the HTML is parsed once)."""
+    """Validated lookups of built catalogs; the catalogs are written first, so the HTML is parsed once."""
     catalog = cat.build_catalog(tables.list_pages.where(F.col("list_id").isin(list_ids)), tables.source_groups)
-    return materialize(build_source_lookup(catalog, list_ids))
+    return build_source_lookup(materialize(catalog), list_ids)
 
 
 def build_source_lookup_job(spark: SparkSession, root: str, list_ids: list[int] | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from citeaudit.operators.lookup import load_rated_sources
 from citeaudit.runtime import materialize
 from citeaudit.sources.tables import Tables
 from citeaudit.streaming.source import (new_events, paths, read_batches, revision_stream,
-                                        revision_table, run_to_end, write_batch)
+                                        run_to_end, write_batch)
 
 EVENT_KEYS = ["event_id", "wiki_db", "page_id", "revision_id", "rev_timestamp"]
 
@@ -146,41 +146,47 @@ LAG = T.StructType([
 ])
 
 
-def _lag(rows: DataFrame, stream: bool, late_seconds: int) -> DataFrame:
-    if stream:
-        rows = rows.withWatermark("received_at", "1 hour")
-    lag = _lag_micros()
-    per_event = (rows.groupBy(F.window("received_at", "1 day").alias("window"), "wiki_db", "event_id")
-                 .agg(F.count("*").alias("copies"), F.max(lag).alias("lag")))
-    per_day = (per_event.groupBy("window", "wiki_db")
-               .agg(F.sum("copies").alias("deliveries"), F.count("*").alias("events"),
-                    F.count(F.when(F.col("lag") > late_seconds * 1_000_000, 1)).alias("late_events"),
-                    F.floor(F.max("lag") / 1_000_000).alias("max_lag_seconds")))
-    return per_day.select("wiki_db", F.to_date("window.start").alias("day"),
-                          F.col("deliveries").cast("bigint").alias("deliveries"), "events",
-                          (F.col("deliveries") - F.col("events")).cast("bigint").alias("redeliveries"),
-                          "late_events", F.col("max_lag_seconds").cast("bigint").alias("max_lag_seconds"))
+DELIVERED = T.StructType([
+    T.StructField("wiki_db", T.StringType()), T.StructField("event_id", T.LongType()),
+    T.StructField("copies", T.LongType()), T.StructField("lag", T.LongType()), T.StructField("day", T.DateType()),
+])
+
+
+def _lag(delivered: DataFrame, late_seconds: int) -> DataFrame:
+    """Delays and redeliveries per edition and day, from rows of DELIVERED."""
+    per_event = delivered.groupBy("wiki_db", "day", "event_id").agg(F.sum("copies").alias("copies"), F.max("lag").alias("lag"))
+    return per_event.groupBy("wiki_db", "day").agg(
+        F.sum("copies").alias("deliveries"), F.count("*").alias("events"),
+        (F.sum("copies") - F.count("*")).alias("redeliveries"),
+        F.count(F.when(F.col("lag") > late_seconds * 1_000_000, 1)).alias("late_events"),
+        F.floor(F.max("lag") / 1_000_000).cast("bigint").alias("max_lag_seconds"))
 
 
 def stream_lag_monitor(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None,
                        late_seconds: int = 3600) -> DataFrame:
     """Delivery delay and redeliveries per edition and arrival day (UTC).
 
-    Days are emitted once the arrival-time watermark passes them; days a
-    finished input leaves open are added at read time from the last day.
+    Each micro-batch writes the current figures of the days that it touches;
+    a day's latest batch counts.
     """
     out, checkpoint = paths(spark, "lag-monitor", out, checkpoint)
-    q = (_lag(revision_stream(spark, root), stream=True, late_seconds=late_seconds).writeStream
-         .format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start())
+    state = f"{out.rstrip('/')}_state"
+
+    def measure_batch(batch: DataFrame, batch_id: int) -> None:
+        delivered = batch.groupBy("wiki_db", "event_id", F.to_date("received_at").alias("day")).agg(
+            F.count("*").alias("copies"), F.max(_lag_micros()).alias("lag"))
+        write_batch(delivered, state, batch_id, "day")
+        known = read_batches(spark, state, DELIVERED).where(F.col("batch_id") <= batch_id)
+        touched = known.where(F.col("batch_id") == batch_id).select(F.col("day").alias("of")).distinct()
+        write_batch(_lag(known.join(touched, F.col("day").eqNullSafe(F.col("of")), "left_semi"), late_seconds), out, batch_id)
+
+    q = (revision_stream(spark, root).writeStream.foreachBatch(measure_batch).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
     run_to_end(q)
-    closed = spark.read.schema(LAG).parquet(out)
-    # Days are emitted in order: days after the last emitted one are still open.
-    last = closed.select(F.max("day")).first()[0]
-    tail = revision_table(spark, root)
-    if last is not None:
-        tail = tail.where(F.to_date("received_at") > F.lit(last))
-    return closed.unionByName(_lag(tail, stream=False, late_seconds=late_seconds))
+    figures = [c for c in LAG.fieldNames() if c not in ("wiki_db", "day")]
+    latest = read_batches(spark, out, LAG).groupBy("wiki_db", "day").agg(
+        F.max_by(F.struct(*figures), "batch_id").alias("f"))
+    return latest.select("wiki_db", "day", "f.*")
 
 
 ALERT = T.StructType([

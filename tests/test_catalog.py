@@ -6,6 +6,8 @@ import pytest
 
 from citeaudit import schemas
 from citeaudit.operators import catalog as cat
+from citeaudit.operators.lookup import InvalidCatalogError, load_rated_sources
+from citeaudit.plans import catalogs
 from citeaudit.sources.catalog_csv import read_catalog_csv, write_catalog_csv
 
 
@@ -108,3 +110,31 @@ def test_catalog_csv_round_trip(spark):
     back = read_catalog_csv(spark, f"{out}/list_id=3", list_id=3).orderBy("row_pos").collect()
     assert [(r.row_pos, r.discussions, r.last_discussed, r.summary, r.source) for r in back] == \
         [(i, 'has "quotes", commas', " padded ", "line\nbreak", f"s{i}.example") for i in range(40)]
+
+
+def test_catalog_job_writes_every_list_and_its_rejects(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="citeaudit-lists-")
+    built = catalogs.run_build_catalog(spark, sf0001, f"{out}/csv", f"{out}/rejects").orderBy("list_id", "row_pos").collect()
+    lists = sorted({r.list_id for r in built})
+    assert len(lists) > 1
+    for i in lists:
+        back = read_catalog_csv(spark, f"{out}/csv/list_id={i}", list_id=i).orderBy("row_pos").collect()
+        wanted = [r for r in built if r.list_id == i]
+        assert [(r.name, r.summary, r.source) for r in back] == [(r.name, r.summary, r.source) for r in wanted]
+    rejects = spark.read.parquet(f"{out}/rejects").collect()
+    assert sorted(map(str, rejects)) == sorted(map(str, catalogs.catalog_row_rejects_job(spark, sf0001).collect())) and rejects
+
+
+def test_every_bad_row_is_named(spark):
+    rows = [(101, i, "n", "Good", "", "", "", f"s{i}.example") for i in range(45)]
+    with pytest.raises(InvalidCatalogError) as failure:
+        load_rated_sources(spark.createDataFrame(rows, schemas.RATING_ROWS))
+    assert all(f"'s{i}.example'" in str(failure.value) for i in range(45))
+
+
+def test_reconciliation_compares_both_lookups(spark, sf0001):
+    export = {r.source: r.category for r in load_rated_sources(spark.read.parquet(f"{sf0001}/rating_rows.parquet")).collect()}
+    page = {r.source: r.category for r in catalogs.build_source_lookup_job(spark, sf0001, [5]).collect()}
+    got = {r.source: tuple(r)[1:] for r in catalogs.catalog_source_reconciliation(spark, sf0001).collect()}
+    assert got == {s: (s in export, s in page, export.get(s), page.get(s), s in export and export.get(s) == page.get(s))
+                   for s in export.keys() | page.keys()}

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from citeaudit import schemas
 from citeaudit.streaming import current, revisions
 
 SQL = Path(current.__file__).resolve().parent
@@ -60,7 +61,8 @@ JOBS = {
 }
 
 
-ANY_ORDER = ["streaming_revision_dedup", "streaming_unreliable_additions", "streaming_hourly_source_hits"]
+ANY_ORDER = ["streaming_revision_dedup", "streaming_unreliable_additions", "streaming_hourly_source_hits",
+             "stream_lag_monitor"]
 
 
 @pytest.mark.parametrize("name, order", [(n, (0, 1, 2)) for n in sorted(JOBS)] + [(n, (2, 1, 0)) for n in ANY_ORDER])
@@ -90,3 +92,42 @@ def test_tagging_resumes_without_duplicates(spark, split_root):
     distinct_events = {r["event_id"] for i in range(3)
                        for r in pq.read_table(root / f"revisions_{i}.parquet").to_pylist() if r["page_namespace"] == 0}
     assert set(ids) == distinct_events
+
+
+def _write(spark, path, schema, *rows):
+    spark.createDataFrame(list(rows), schema).coalesce(1).write.parquet(str(path))
+
+
+def _event(event_id, revision_id, parent=None, text="", lag=datetime.timedelta(0)):
+    edited = datetime.datetime(2023, 3, 1, 12)
+    return (event_id, "dewiki", 1, 0, "t", revision_id, parent, "edit", edited, text, edited + lag)
+
+
+@pytest.fixture
+def one_source(spark):
+    """Tables with one deprecated source and no articles; all rows are made up."""
+    root = Path(tempfile.mkdtemp(prefix="citeaudit-made-"))
+    _write(spark, root / "rating_rows.parquet", schemas.RATING_ROWS, (101, 0, "n", "Deprecated", "", "", "", "bad.example"))
+    _write(spark, root / "articles.parquet", schemas.ARTICLES)
+    return root
+
+
+CITING = "<ref>https://www.bad.example/x</ref>"
+
+
+def test_alert_is_given_once_after_its_parent_arrives(spark, one_source):
+    out, counts = str(one_source / "out"), []
+    for i, event in enumerate([_event(1, 11, 10, CITING), _event(2, 10), _event(3, 12, 11, CITING), _event(4, 13, 12)]):
+        _write(spark, one_source / f"revisions_{i}.parquet", schemas.REVISIONS, event)
+        counts.append(revisions.streaming_unreliable_additions(spark, str(one_source), out=out).count())
+    assert counts == [0, 1, 1, 1]
+
+
+def test_lag_limits_count_fractions_of_a_second(spark, one_source):
+    hour, day, half = datetime.timedelta(hours=1), datetime.timedelta(days=1), datetime.timedelta(milliseconds=500)
+    lags = [hour, hour + half, day, day + half]
+    _write(spark, one_source / "revisions.parquet", schemas.REVISIONS,
+           *[_event(i, i, None, CITING, lag) for i, lag in enumerate(lags)])
+    found = revisions.stream_lag_monitor(spark, str(one_source)).collect()
+    assert sum(r.late_events for r in found) == 3 and max(r.max_lag_seconds for r in found) == 86400
+    assert [(r.hits, r.revisions) for r in revisions.streaming_hourly_source_hits(spark, str(one_source)).collect()] == [(3, 3)]
