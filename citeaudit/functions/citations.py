@@ -56,3 +56,8 @@ def names_source(lower_body: Column, lower_source: Column) -> Column:
     return (lower_body.contains(F.concat(F.lit("."), lower_source))
             | lower_body.contains(F.concat(F.lit("/"), lower_source))
             | lower_body.contains(F.concat(F.lit("="), lower_source)))
+
+
+def candidate_tokens(lower_bodies: Column) -> Column:
+    """Pieces between boundary characters of all of an article's lower-cased citation bodies."""
+    return F.split(F.array_join(lower_bodies, "="), BOUNDARY_CLASS, -1)

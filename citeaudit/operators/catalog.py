@@ -31,10 +31,12 @@ RECORD_FIELDS = ["name", "status", "discussions", "last_discussed", "summary"]
 
 
 def _row_cells(list_pages: DataFrame, table_class: str) -> DataFrame:
+    columns = [f.name for f in _ROW_CELLS]
+
     def parse(batches):
         for pdf in batches:
-            out = []
             for list_id, html in zip(pdf["list_id"], pdf["html"]):
+                out = []
                 for tr_pos, has_th, cells in html_cells.table_rows(html, table_class):
                     if has_th:
                         continue
@@ -42,7 +44,7 @@ def _row_cells(list_pages: DataFrame, table_class: str) -> DataFrame:
                         out.append((list_id, tr_pos, None, None, None))
                     for cell_pos, (text, anchors) in enumerate(cells):
                         out.append((list_id, tr_pos, cell_pos, text, anchors))
-            yield pd.DataFrame(out, columns=["list_id", "tr_pos", "cell_pos", "text", "anchors"])
+                yield pd.DataFrame(out, columns=columns)  # so that a task holds the cells of one page
 
     # Pages are parsed where they are read: the list-page table is small and
     # fixed, and spreading it out costs more Python worker start-ups than it saves.

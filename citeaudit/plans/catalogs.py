@@ -151,6 +151,17 @@ def rating_history(spark: SparkSession, root: str, list_ids: list[int] | None =
                      & (F.col("previous_category") != F.col("category"))).alias("changed")))
 
 
+def catalog_history_rollup(spark: SparkSession, root: str, list_ids: list[int] | None = None) -> DataFrame:
+    """Per source, the first and last fetch that rated it, how many did, and how often its rating moved."""
+    history = rating_history(spark, root, list_ids)
+    at = F.struct("fetched_at", "list_id")
+    fetch = F.struct("list_id", "fetched_at", "category")
+    ends = history.groupBy("source").agg(F.min_by(fetch, at).alias("first"), F.max_by(fetch, at).alias("last"),
+                                         F.count("*").alias("fetches"), F.count(F.when(F.col("changed"), 1)).alias("rating_changes"))
+    named = [F.col(f"{end}.{c}").alias(f"{end}_{c}") for end in ("first", "last") for c in ("list_id", "fetched_at", "category")]
+    return ends.select("source", *named, "fetches", "rating_changes")
+
+
 def sources_common_to_all_lists(spark: SparkSession, root: str, list_ids: list[int] | None = None) -> DataFrame:
     """Sources present in every given fetch, their categories in list order, and stability."""
     list_ids = list_ids or ENGLISH_LISTS

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citeaudit import params
 from citeaudit.operators.lookup import load_rated_sources
 from citeaudit.plans.audit import linked_items, page_source_counts, rated_lookup
-from citeaudit.runtime import bounded_broadcast
+from citeaudit.runtime import bounded_broadcast, materialize
 from citeaudit.sources.tables import Tables, scan_articles
 
 def unreliable():
@@ -257,3 +257,40 @@ def title_inflated_counts(spark: SparkSession, root: str) -> DataFrame:
                  F.sum("hits").cast("bigint").alias("count_without_titles"))
             .select("wiki_db", "page_id", "revision_id", "item_id", "source_id", "category",
                     "count_with_titles", "count_without_titles", "titles"))
+
+
+def reliable_source_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """For pages citing deprecated or blacklisted sources, the reliable ones that other editions cite on the same entity.
+
+    Suggestions are ranked by the number of other editions that cite them, then by source id.
+    Pages are compared with their entity's sources, at most the catalog, not with each other.
+    """
+    reliable = F.when(F.col("category") == max(params.STATUS_CODES.values()), F.col("source_id"))
+    pages = materialize(_counts(spark, root).groupBy("item_id", "wiki_db", "page_id").agg(
+        F.collect_set(reliable).alias("own"), F.count_distinct(F.when(deprecated(), F.col("source_id"))).alias("distrusted_sources")), "page-sources")
+    offers = (pages.select("item_id", "wiki_db", F.explode("own").alias("source_id"))
+              .groupBy("item_id", "source_id").agg(F.collect_set("wiki_db").alias("citing")))
+    found = (pages.where("distrusted_sources > 0").join(offers, "item_id").where(~F.array_contains("own", F.col("source_id")))
+             .withColumn("editions", F.size(F.array_remove("citing", F.col("wiki_db"))).cast("bigint")).where("editions > 0"))
+    w = Window.partitionBy("item_id", "wiki_db", "page_id").orderBy(F.desc("editions"), "source_id")
+    return (found.withColumn("rank", F.row_number().over(w)).join(_source_names(spark, root), "source_id")
+            .select("item_id", "wiki_db", "page_id", "source_id", "source", "editions", "distrusted_sources", "rank"))
+
+
+def paired_reliability_gap(spark: SparkSession, root: str, home: str = params.ENGLISH) -> DataFrame:
+    """Each edition's share of unreliable citations less that of the home edition, on the entities that both cite sources for.
+
+    Entities weigh the same.  The standard error is that of the mean over entities, null for a single one.
+    """
+    shares = (_counts(spark, root).groupBy("item_id", "wiki_db")
+              .agg((F.sum(F.when(unreliable(), F.col("count")).otherwise(0)) / F.sum("count")).alias("share")))
+    # An entity has one row for each edition, so its rows can be gathered to find the home share without a second run.
+    paired = (shares.groupBy("item_id").agg(F.max(F.when(F.col("wiki_db") == home, F.col("share"))).alias("home_share"),
+                                            F.collect_list(F.struct("wiki_db", "share")).alias("all"))
+              .where(F.col("home_share").isNotNull()).select("home_share", F.inline("all")).where(F.col("wiki_db") != home))
+    near_zero = lambda c: F.when(F.abs(c) <= 1e-12, 0.0).otherwise(c)
+    gap = near_zero(F.col("share") - F.col("home_share"))
+    return (paired.withColumn("gap", gap).groupBy("wiki_db")
+            .agg(F.count("*").alias("items"), near_zero(F.avg("gap")).alias("mean_gap"),
+                 near_zero(F.stddev_samp("gap") / F.sqrt(F.count("*"))).alias("std_error"),
+                 F.count(F.when(F.col("gap") > 0, 1)).alias("worse_items"), F.count(F.when(F.col("gap") < 0, 1)).alias("better_items")))

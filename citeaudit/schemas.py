@@ -70,6 +70,7 @@ TABLES = {
     "articles": ARTICLES,
     "item_links": ITEM_LINKS,
     "revisions": REVISIONS,
+    "text_snapshots": ARTICLES,
     "list_pages": LIST_PAGES,
     "rating_rows": RATING_ROWS,
     "source_groups": SOURCE_GROUPS,
