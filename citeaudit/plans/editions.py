@@ -11,21 +11,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeaudit import params
+from citeaudit.operators.citations import PAGE_KEYS
 from citeaudit.operators.lookup import load_rated_sources
-from citeaudit.plans.audit import linked_items, page_source_counts, rated_lookup
+from citeaudit.plans.audit import counts_with_links, linked_items, page_source_counts, rated_lookup
+from citeaudit.plans.pages import judged_rows
 from citeaudit.runtime import bounded_broadcast, materialize
-from citeaudit.sources.tables import Tables, scan_articles
+from citeaudit.sources.tables import Tables
+
 
 def unreliable():
     """Rated Generally unreliable or worse."""
     return F.col("category") <= params.UNRELIABLE_MAX
 
+
 def deprecated():
     """Rated Deprecated or Blacklisted."""
     return F.col("category") <= params.DEPRECATED_MAX
 
 
-
 def _counts(spark: SparkSession, root: str) -> DataFrame:
     return page_source_counts(spark, root)
 
@@ -108,11 +111,13 @@ def distrusted_sources_abroad(spark: SparkSession, root: str, home: str = params
 
 def _persistence_inputs(spark: SparkSession, root: str, home: str):
     tables = Tables(spark, root)
-    f = _counts(spark, root)
+    # The texts are read once; the counts and the pages with a text both come from what was found in them.
+    rows = materialize(judged_rows(tables.articles, rated_lookup(tables)).drop("_h"), "judged")
+    hits = rows.select(*PAGE_KEYS, F.inline("hits")).groupBy(*PAGE_KEYS, "source_id", "category").agg(F.count("*").alias("hits"))
+    f = materialize(counts_with_links(hits, linked_items(tables)), "counts")
     pairs = (f.where((F.col("wiki_db") == home) & unreliable())
              .select("item_id", "source_id", "category").distinct())
-    texts = (scan_articles(tables.articles).where(F.col("revision_text").isNotNull())
-             .select("wiki_db", "page_id").distinct())
+    texts = rows.where("_n is not null").select("wiki_db", "page_id").distinct()
     linked = (linked_items(tables).join(texts, ["wiki_db", "page_id"])
               .select("item_id", "wiki_db").distinct())
     return f, pairs, linked
@@ -153,9 +158,9 @@ def edition_pair_source_overlap(spark: SparkSession, root: str) -> DataFrame:
     is the number of editions and does not grow with the articles.
     """
     f = _counts(spark, root)
-    sets = (f.groupBy("wiki_db")
-            .agg(F.array_sort(F.collect_set("source_id")).alias("s"),
-                 F.array_sort(F.collect_set(F.when(unreliable(), F.col("source_id")))).alias("u")))
+    sets = materialize(f.groupBy("wiki_db")
+                       .agg(F.array_sort(F.collect_set("source_id")).alias("s"),
+                            F.array_sort(F.collect_set(F.when(unreliable(), F.col("source_id")))).alias("u")), "source-sets")
     a = sets.select(F.col("wiki_db").alias("edition_a"), F.col("s").alias("sa"), F.col("u").alias("ua"))
     b = bounded_broadcast(sets.select(F.col("wiki_db").alias("edition_b"), F.col("s").alias("sb"),
                                       F.col("u").alias("ub")), max_rows=10_000)

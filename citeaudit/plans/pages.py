@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 
 from citeaudit import params
 from citeaudit.functions.citations import citation_bodies
-from citeaudit.operators.citations import PAGE_KEYS, extract_citations, match_sources, tag_pages
+from citeaudit.operators.citations import PAGE_KEYS, extract_citations, match_sources, tag_pages, with_hits
 from citeaudit.plans.audit import linked_items, rated_lookup
 from citeaudit.sources.tables import Tables, scan_articles
 
 ROW_KEYS = [*PAGE_KEYS, "_h"]
+
+
 def unreliable():
     """Rated Generally unreliable or worse."""
     return F.col("category") <= params.UNRELIABLE_MAX
 
 
-
 def hashed_rows(articles: DataFrame, snapshot: str = params.TEXT_SNAPSHOT, extra: tuple[str, ...] = ()) -> DataFrame:
     """Scanned rows with `_h` (text hash) and `_n` (number of citation bodies; null for null text)."""
     scanned = scan_articles(articles, snapshot, columns=(*PAGE_KEYS, "revision_text", *extra))
@@ -45,6 +46,15 @@ def distinct_hits(rows: DataFrame, lookup: DataFrame, extra: list[str] | None =
     return hits.distinct()
 
 
+def judged_rows(articles: DataFrame, lookup: DataFrame, snapshot: str = params.TEXT_SNAPSHOT) -> DataFrame:
+    """Every scanned row without its text: `_h`, `_n` and its `hits`, both null for a null text.
+
+    All that most analyses need from an article, in one reading of the text.
+    """
+    return with_hits(scan_articles(articles, snapshot), lookup).select(
+        *PAGE_KEYS, F.xxhash64("revision_text").alias("_h"), F.when(F.col("bodies").isNotNull(), F.size("bodies")).alias("_n"), "hits")
+
+
 def _inputs(spark: SparkSession, root: str, snapshot: str = params.TEXT_SNAPSHOT, extra: tuple[str, ...] = ()):
     tables = Tables(spark, root)
     return tables, hashed_rows(tables.articles, snapshot, extra), rated_lookup(tables)
@@ -62,13 +72,10 @@ def page_reliability_score(spark: SparkSession, root: str) -> DataFrame:
 
 def pages_without_rated_citations(spark: SparkSession, root: str) -> DataFrame:
     """Article revisions with citations, none of which names a rated source."""
-    _, rows, lookup = _inputs(spark, root)
-    hit_rows = distinct_hits(rows, lookup).select(*ROW_KEYS).distinct()
-    cited = distinct_rows(rows).where(F.col("_n") > 0)
-    no_hit = cited.join(hit_rows, ROW_KEYS, "left_anti")
-    has_hit = cited.join(hit_rows, ROW_KEYS, "left_semi").select(*PAGE_KEYS).distinct()
-    return (no_hit.join(has_hit, PAGE_KEYS, "left_anti")
-            .groupBy(*PAGE_KEYS).agg(F.sum("_n").cast("bigint").alias("citations")))
+    tables = Tables(spark, root)
+    rows = judged_rows(tables.articles, rated_lookup(tables)).where("_n > 0").select(*ROW_KEYS, "_n", F.size("hits").alias("hits")).distinct()
+    return (rows.groupBy(*PAGE_KEYS).agg(F.sum("_n").cast("bigint").alias("citations"), F.sum("hits").alias("hits"))
+            .where("hits = 0").drop("hits"))
 
 
 def unlinked_citing_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -99,16 +106,14 @@ def citations_per_page_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def first_unreliable_citation_position(spark: SparkSession, root: str) -> DataFrame:
     """Where in an article its first citation of a non-authoritative source appears."""
-    _, rows, lookup = _inputs(spark, root)
-    hits = distinct_hits(rows, lookup).select(*ROW_KEYS, "ref_pos", "category")
-    first = (hits.where(unreliable()).groupBy(*ROW_KEYS).agg(F.min("ref_pos").alias("first_pos")))
-    worst = (hits.join(first, ROW_KEYS).where(F.col("ref_pos") == F.col("first_pos"))
-             .groupBy(*ROW_KEYS, "first_pos").agg(F.min("category").alias("worst_category")))
-    n = distinct_rows(rows).select(*ROW_KEYS, "_n")
-    return (worst.join(n, ROW_KEYS)
-            .select(*PAGE_KEYS, F.col("first_pos").cast("int").alias("first_pos"),
-                    F.col("_n").cast("bigint").alias("citations"),
-                    (F.col("first_pos") / F.col("_n")).alias("relative_pos"), "worst_category"))
+    tables = Tables(spark, root)
+    rows = judged_rows(tables.articles, rated_lookup(tables))
+    # Hits are in text order.  Categories ascend with reliability, so the worst of a citation is its least.
+    first = F.get(F.filter("hits", lambda h: h["category"] <= params.UNRELIABLE_MAX), F.lit(0))["ref_pos"]
+    rows = rows.withColumn("first_pos", first).where("first_pos is not null")
+    there = F.filter("hits", lambda h: h["ref_pos"] == F.col("first_pos"))
+    return rows.select(*ROW_KEYS, "first_pos", F.col("_n").cast("bigint").alias("citations"), (F.col("first_pos") / F.col("_n")).alias("relative_pos"),
+                       F.array_min(F.transform(there, lambda h: h["category"])).alias("worst_category")).distinct().drop("_h")
 
 
 def pages_citing_blacklisted(spark: SparkSession, root: str) -> DataFrame:
@@ -124,19 +129,13 @@ def pages_citing_blacklisted(spark: SparkSession, root: str) -> DataFrame:
 
 def citation_volume_by_edition(spark: SparkSession, root: str) -> DataFrame:
     """Pages, citations, citing pages and rated hits per edition (repeated rows count)."""
-    _, rows, lookup = _inputs(spark, root)
-    copies = (rows.groupBy(*ROW_KEYS, F.col("revision_text").isNull().alias("_null"), "_n")
-              .agg(F.count("*").alias("_m")))
-    per_row = distinct_hits(rows, lookup).groupBy(*ROW_KEYS).agg(F.count("*").alias("_hits"))
-    j = copies.join(per_row, ROW_KEYS, "left").fillna(0, ["_hits"])
-    n = F.coalesce(F.col("_n"), F.lit(0))
-    g = (j.groupBy("wiki_db")
-         .agg(F.sum("_m").alias("pages"),
-              F.sum(F.when(F.col("_null"), F.col("_m")).otherwise(0)).alias("null_text_pages"),
-              F.sum(n * F.col("_m")).alias("citations"),
-              F.sum(F.when(n > 0, F.col("_m")).otherwise(0)).alias("citing_pages"),
-              F.sum(F.col("_hits") * F.col("_m")).alias("hits"),
-              F.sum(F.when(F.col("_hits") > 0, F.col("_m")).otherwise(0)).alias("hit_pages")))
+    tables = Tables(spark, root)
+    rows = judged_rows(tables.articles, rated_lookup(tables))
+    n, hits = F.coalesce("_n", F.lit(0)), F.coalesce(F.size("hits"), F.lit(0))
+    count = lambda condition, name: F.count(F.when(condition, 1)).alias(name)
+    g = rows.select("wiki_db", F.col("_n").isNull().alias("no_text"), n.alias("n"), F.when(n > 0, hits).otherwise(0).alias("h")).groupBy("wiki_db").agg(
+        F.count("*").alias("pages"), count(F.col("no_text"), "null_text_pages"), F.sum("n").alias("citations"),
+        count(F.col("n") > 0, "citing_pages"), F.sum("h").alias("hits"), count(F.col("h") > 0, "hit_pages"))
     cols = ["pages", "null_text_pages", "citations", "citing_pages", "hits", "hit_pages"]
     return (g.select("wiki_db", *[F.col(c).cast("bigint").alias(c) for c in cols])
             .withColumn("hits_per_citation",

@@ -12,7 +12,7 @@ from citeaudit.operators.lookup import load_rated_sources
 from citeaudit.runtime import materialize
 from citeaudit.sources.tables import Tables
 from citeaudit.streaming.source import (new_events, paths, read_batches, revision_stream,
-                                        run_to_end, write_batch)
+                                        run_to_end, utc_day, write_batch)
 
 EVENT_KEYS = ["event_id", "wiki_db", "page_id", "revision_id", "rev_timestamp"]
 
@@ -121,7 +121,7 @@ def streaming_hourly_source_hits(spark: SparkSession, root: str, out: str | None
         hits = page_hits(timely, lookup, ["event_id", "wiki_db", "revision_id", "rev_timestamp"])
         hits = hits.groupBy(F.window("rev_timestamp", "1 hour")["start"].alias("window_start"), "source_id", "category",
                             "wiki_db", "revision_id").agg(F.count("*").alias("hits"))
-        write_batch(hits.withColumn("day", F.to_date("window_start")), f"{state}/hits", batch_id, "day")
+        write_batch(hits.withColumn("day", utc_day("window_start")), f"{state}/hits", batch_id, "day")
         write_batch(batch.select(F.max("received_at").alias("newest")), f"{state}/clock", batch_id)
         known = read_batches(spark, f"{state}/hits", REVISION_HITS).where(F.col("batch_id") <= batch_id)
         due = known.where((start <= closed_until(batch_id + 1)) & (
@@ -173,7 +173,7 @@ def stream_lag_monitor(spark: SparkSession, root: str, out: str | None = None, c
     state = f"{out.rstrip('/')}_state"
 
     def measure_batch(batch: DataFrame, batch_id: int) -> None:
-        delivered = batch.groupBy("wiki_db", "event_id", F.to_date("received_at").alias("day")).agg(
+        delivered = batch.groupBy("wiki_db", "event_id", utc_day("received_at").alias("day")).agg(
             F.count("*").alias("copies"), F.max(_lag_micros()).alias("lag"))
         write_batch(delivered, state, batch_id, "day")
         known = read_batches(spark, state, DELIVERED).where(F.col("batch_id") <= batch_id)

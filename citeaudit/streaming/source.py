@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +34,11 @@ def revision_table(spark: SparkSession, root: str) -> DataFrame:
             .parquet(os.path.join(root, "revisions*.parquet")))
 
 
+def utc_day(moment: str | Column) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / 86_400_000_000).cast("int"))
+
+
 def new_events(batch: DataFrame, batch_id: int, state: str) -> DataFrame:
     """One row for each event of a micro-batch that no earlier batch held.
 
@@ -42,7 +47,7 @@ def new_events(batch: DataFrame, batch_id: int, state: str) -> DataFrame:
     order and any time late.  The ids are kept under `state`, one folder per
     batch, so a replayed batch finds the same events again.
     """
-    day = F.coalesce(F.to_date("received_at"), F.to_date(F.lit("1970-01-01")))
+    day = F.coalesce(utc_day("received_at"), F.to_date(F.lit("1970-01-01")))
     ids = batch.select("event_id", day.alias("arrival_day")).distinct()
     write_batch(ids, f"{state}/events", batch_id, "arrival_day")
     held = read_batches(batch.sparkSession, f"{state}/events", ARRIVED)

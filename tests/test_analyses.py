@@ -179,6 +179,24 @@ def test_lifespans_and_net_change(spark, sf001, scanned):
     got = {tuple(r) for r in current.citation_lifespans(spark, sf001).collect()}
     assert got == expected
 
+    newest = max(e["rev_timestamp"] for e in events.values()).replace(tzinfo=None)
+    category = {sid: c for sid, c in lookup.values()}
+    lives = collections.defaultdict(list)
+    for wiki, page, s, revision, start, end, _ in expected:
+        first = chains[wiki, page][0]
+        changes = {(m[1], m[0].replace(tzinfo=None)): m[3] for m in chains[wiki, page]}
+        if changes[revision, start] != "base" and (first[1] != revision or changes[revision, start] == "create"):
+            lives[category[s]].append((((end or newest) - start).days, end is not None))
+    survival = set()
+    for c, runs in lives.items():
+        share = 1.0
+        for day in sorted({d for d, ended in runs if ended}):
+            at_risk, removed = sum(d >= day for d, _ in runs), sum(r == (day, True) for r in runs)
+            share *= 1 - removed / at_risk
+            survival.add((c, day, at_risk, removed, round(share, 9)))
+    got = current.citation_survival_by_rating(spark, sf001).collect()
+    assert {(*tuple(r)[:4], round(r.survival, 9)) for r in got} == survival and len(survival) > 20
+
     before = {k: sources_hit(r["revision_text"], lookup) for k, r in base.items()}
     net = collections.defaultdict(lambda: [0, 0, 0, 0])
     for k in set(before) | set(current_state):

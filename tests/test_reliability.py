@@ -8,8 +8,7 @@ import pytest
 from citeaudit import schemas
 from citeaudit.operators import citations
 from citeaudit.operators.lookup import load_rated_sources
-from citeaudit.plans import audit, catalogs, editions, history, ratings
-from citeaudit.plans.hosts import suspect_match_audit
+from citeaudit.plans import audit, catalogs, editions, history, hosts, pages, ratings
 from test_analyses import STATUS, bodies, table
 
 SAVED = datetime.datetime(2023, 1, 5)
@@ -43,7 +42,7 @@ def test_archived_addresses_confirm_a_hit_and_longer_hosts_do_not(spark, tmp_pat
              ref("https://www.good.examples/c"), ref("https://find.test/?site=good.example"), ref("http://old.example.test/www.old.example"),
              ref("http://www.old.example/x"), None]
     root = write_tables(spark, tmp_path, [article("enwiki", i, t) for i, t in enumerate(texts)])
-    assert rows(suspect_match_audit(spark, root)) == [(0, "good.example", 5, 5, 2, 0.4), (4, "www.old.example", 4, 2, 1, 0.5)]
+    assert rows(hosts.suspect_match_audit(spark, root)) == [(0, "good.example", 5, 5, 2, 0.4), (4, "www.old.example", 4, 2, 1, 0.5)]
 
 
 def test_a_snapshot_can_be_redone_alone(spark, tmp_path):
@@ -90,6 +89,13 @@ def test_tagging_reads_the_text_once_and_moves_no_rows(spark, sf0001):
     assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Join" not in plan
 
 
+@pytest.mark.parametrize("job", [pages.pages_without_rated_citations, pages.first_unreliable_citation_position,
+                                 pages.citation_volume_by_edition, hosts.suspect_match_audit])
+def test_articles_are_read_once(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "revision_text" in plan
+
+
 def test_large_lookups_are_joined_with_the_same_hits(spark, odd_dir, sf001, monkeypatch):
     lookup = load_rated_sources(spark.read.parquet(f"{sf001}/rating_rows.parquet"))
     loose = spark.createDataFrame([(101, "gan", 900, 1, 900), (101, "?q(", 901, 2, 901)], "list_id long, source string, source_id int, category int, first_pos int")

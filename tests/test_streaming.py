@@ -1,6 +1,8 @@
 """Streaming jobs stopped part-way and resumed give the same final tables as the brute-force statements."""
 
 import datetime
+import itertools
+import re
 import shutil
 import tempfile
 from pathlib import Path
@@ -131,3 +133,52 @@ def test_lag_limits_count_fractions_of_a_second(spark, one_source):
     found = revisions.stream_lag_monitor(spark, str(one_source)).collect()
     assert sum(r.late_events for r in found) == 3 and max(r.max_lag_seconds for r in found) == 86400
     assert [(r.hits, r.revisions) for r in revisions.streaming_hourly_source_hits(spark, str(one_source)).collect()] == [(3, 3)]
+
+
+def _moved(event_id, page, revision, namespace, text, change="edit"):
+    at = datetime.datetime(2023, 3, 1) + datetime.timedelta(hours=revision)
+    return (event_id, "dewiki", page, namespace, "t", revision, None, change, at, text, at)
+
+
+def test_pages_move_in_and_out_of_the_article_namespace(spark, one_source):
+    """All rows are made up: page 1 moves out, page 2 in, page 3 out and back, page 4 out and is then edited there."""
+    saved = datetime.datetime(2023, 2, 1)
+    spark.createDataFrame([("dewiki", p, 0, "t", 1, saved, CITING, "2023-02") for p in (1, 3, 4)] + [
+        ("dewiki", 2, 2, "t", 1, saved, CITING, "2023-02")], schemas.ARTICLES).write.mode("overwrite").parquet(str(one_source / "articles.parquet"))
+    _write(spark, one_source / "item_links.parquet", schemas.ITEM_LINKS, *[(f"Q{p}", "dewiki", p, "t", 0, "2023-05-01") for p in (1, 2, 3, 4)])
+    files = [[_moved(1, 1, 5, 2, CITING), _moved(2, 3, 5, 2, CITING)], [_moved(3, 2, 6, 0, CITING * 2), _moved(4, 3, 7, 0, "")],
+             [_moved(5, 4, 6, 2, CITING), _moved(6, 4, 8, 2, "")]]
+    for n, order in enumerate(itertools.permutations(range(3))):
+        root = one_source / f"order{n}"
+        for name in ("articles", "item_links", "rating_rows"):
+            shutil.copytree(one_source / f"{name}.parquet", root / f"{name}.parquet")
+        jobs = [current.current_page_upsert, current.incremental_page_source_counts, current.net_source_change_since_snapshot]
+        for i in order if n in (0, 5) else [None]:
+            for j, events in enumerate(files):
+                if i in (j, None):
+                    _write(spark, root / f"revisions_{j}.parquet", schemas.REVISIONS, *events)
+            pages, counts, change = (sorted(map(tuple, job(spark, str(root), out=str(root / job.__name__)).collect())) for job in jobs)
+        assert [(p[1], p[3]) for p in pages] == [(2, 6), (3, 7)]
+        assert counts == [("dewiki", 2, 6, "Q2", 0, 2, 2)]
+        assert change == [(0, 2, 3, 1, 1, 3)]
+        if n == 0:
+            folded = current.compact_current_pages(spark, str(root), str(root / "current_page_upsert"), str(root / "folded"))
+            assert sorted(map(tuple, folded.collect())) == pages
+
+
+def test_current_page_jobs_shuffle_no_text(spark, sf0001):
+    for job in (current.incremental_page_source_counts, current.net_source_change_since_snapshot, current.citation_lifespans):
+        plan = job(spark, sf0001)._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        exchanges = re.findall(r"\) (?:Broadcast)?Exchange.*?\n\n", plan, re.S)
+        assert exchanges and not any("revision_text" in e or "bodies" in e for e in exchanges), job.__name__
+
+
+def test_arrival_days_are_utc_in_any_session(spark, sf0001):
+    expected = _rows(revisions.stream_lag_monitor(spark, sf0001).collect())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert _rows(revisions.stream_lag_monitor(spark, sf0001).collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
