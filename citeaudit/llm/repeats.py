@@ -133,13 +133,13 @@ def _settle(frequent: list[int]):
     return settle
 
 
-def _opened(frequent: list[int], length: int):
-    """Task that fetches the text of open runs; those with a frequent anchor go out window by window."""
+def _opened(frequent: list[int], length: int, column: str):
+    """Task that fetches the text of the open runs in `column`; those with a frequent anchor go out window by window."""
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         busy = set(frequent)
         for batch in batches:
             out, sent = [], {}
-            for (doc, text), found in sorted(zip(_texts(batch), batch["found"].to_pylist(), strict=True), key=lambda x: (x[0][0] is None, x[0][0])):
+            for (doc, text), found in sorted(zip(_texts(batch), batch[column].to_pylist(), strict=True), key=lambda x: (x[0][0] is None, x[0][0])):
                 for r in found or ():
                     if r["name"] not in busy:
                         out.append((r["name"], doc, r["start"], text[r["start"]:r["start"] + r["windows"] + length - 1], False))
@@ -187,15 +187,15 @@ def _compare(length: int):
     return compare
 
 
-def with_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """`docs` (doc_id, text and more) with `found`: runs of windows (start, windows) that start earlier in the corpus.
+def with_repeats(docs: DataFrame, length: int = LENGTH, column: str = "found") -> DataFrame:
+    """`docs` (doc_id, text and more) with `column`: runs of windows (start, windows) that start earlier in the corpus.
 
     Texts count as UTF-8 bytes, null as empty, and are ordered by doc_id.
     Repeated rows are one text.  Rows whose doc_id is null or belongs to
     different texts have no place in the order: they are kept whole, and nothing
     repeats them.  `length` is from 2 * ANCHOR to 255.
     """
-    texts = docs.drop("found").withColumn("doc_id", F.col("doc_id").cast("long"))
+    texts = docs.drop(column).withColumn("doc_id", F.col("doc_id").cast("long"))
     mark = F.xxhash64(F.coalesce("text", F.lit("")))
     shared = materialize(texts.groupBy("doc_id").agg(F.min(mark).alias("a"), F.max(mark).alias("b")).where("a != b").select("doc_id"), "shared")
     ordered = texts.where("doc_id is not null")
@@ -212,11 +212,11 @@ def with_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def joined(found: DataFrame, *fields: str) -> DataFrame:
         # Both joins keep all texts, so that they share one shuffle of the texts.
-        listed = found.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("found"))
+        listed = found.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias(column))
         return texts.join(listed, "doc_id", "left")
 
     passages = joined(settled.where("open"), "start", "windows", "name").mapInArrow(
-        _opened(frequent, length), "key long, doc_id long, start int, passage binary, again boolean")
+        _opened(frequent, length, column), "key long, doc_id long, start int, passage binary, again boolean")
     compared = passages.repartition("key").sortWithinPartitions("key").mapInArrow(_compare(length), "doc_id long, start int, windows int")
     return joined(settled.where("not open").select("doc_id", "start", "windows").unionByName(compared), "start", "windows")
 
@@ -251,7 +251,10 @@ def whole_characters(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[in
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """`docs` with each repeated passage cut out of the text, but for parts of characters at its ends."""
+    """`docs` with each repeated passage cut out of the text, but for parts of characters at its ends.
+
+    Null texts stay null, and all columns stay as they are, whatever their names.
+    """
     @F.pandas_udf("string")
     def kept(texts: pd.Series, found: pd.Series) -> pd.Series:
         def cut(text, runs):
@@ -260,7 +263,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             data = text.encode()
             return without(data, whole_characters(data, covered(runs, length))).decode()
         return pd.Series([cut(t, r) for t, r in zip(texts, found, strict=True)], dtype=object)
-    return with_repeats(docs, length).withColumn("text", kept("text", "found")).drop("found")
+    column = "found"
+    while column in map(str.lower, docs.columns):
+        column += "_"
+    return with_repeats(docs, length, column).withColumn("text", kept("text", column)).drop(column)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

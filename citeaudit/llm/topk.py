@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-QUERIES_PER_BLOCK = 256
+QUERIES_PER_BLOCK = 2048
 ROWS_PER_BLOCK = 4096
 SLICE = 64  # queries that are scored together; bounds the score arrays of a task
 
@@ -32,9 +32,9 @@ def is_finite(vector: Column) -> Column:
 
 
 def _blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """Rows (id, weights) packed into blocks of about `size`: arrays of ids and of weight lists."""
+    """Rows (id, weights) packed into blocks of about `size`: arrays of ids and of weight lists.  Equal rows become one."""
     return rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(max(1, -(-rows.count() // size)))).alias("block")).agg(
-        F.collect_list(F.struct("id", "weights")).alias(name)).drop("block")
+        F.collect_set(F.struct("id", "weights")).alias(name)).drop("block")
 
 
 def _dense(block: list) -> tuple[np.ndarray, np.ndarray]:
@@ -78,6 +78,8 @@ def search(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     Returns query_id, rank (from 1), id and score; ties go to the smaller id,
     and a query's own id is no candidate.  Vectors of unequal length count as
     filled up with zeros.  Fewer than k candidates: all.  Scores must fit a long.
+    Repeated rows count once on either side.  Rows that share an id but not their
+    weights are candidates each; as queries they share one list of matches.
     """
     def meet(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

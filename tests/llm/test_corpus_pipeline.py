@@ -4,6 +4,7 @@ import sys
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 sys.path.insert(0, str(Path(__file__).parents[2]))
 import corpus_pipeline
@@ -38,3 +39,19 @@ def test_no_documents(spark, data_dir, tmp_path):
     for table in ("documents", "labels"):
         spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_columns_with_clashing_names_stay(spark, data_dir, tmp_path):
+    names = ["found", "fp", "component", "component_id", "key", "name", "start", "open", "copies", "score", "Found_"]
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    docs = docs.select("*", *(F.concat(F.lit(n), F.col("doc_id")).alias(n) for n in names))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{data_dir}/sf0.001/labels.parquet").write.parquet(f"{tmp_path}/labels.parquet")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    for i, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{i}")
+        docs = spark.read.parquet(f"{tmp_path}/{i}")
+        assert all(r[n] == f"{n}{r.doc_id}" for r in docs.collect() for n in names)
+    spark.conf.set(setting, before)
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0 and spark.conf.get(setting) == before

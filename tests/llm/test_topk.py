@@ -13,7 +13,7 @@ def test_matches_a_full_comparison(spark, tmp_path, monkeypatch):
     vectors |= {i: vectors[20] for i in range(400, 460)}
     vectors |= {500: [1.0], 501: [2.0**40] * 8, 502: []}
     odd = [(600, None), (620, [1.0, None]), (640, [float("nan")]), (660, [float("inf")]), (None, [1.0])]
-    df = spark.createDataFrame([(i, v, "x", "y") for i, v in [*vectors.items(), *odd]], "vec_id long, embedding array<double>, id string, rank string")
+    df = spark.createDataFrame([(i, v, "x", "y") for i, v in [*vectors.items(), *odd, *list(vectors.items())[:45]]], "vec_id long, embedding array<double>, id string, rank string")
     df.write.parquet(f"{tmp_path}/embeddings.parquet")
     whole = {i: [int(np.floor(64 * x)) for x in v] for i, v in vectors.items()}
     got = {}
