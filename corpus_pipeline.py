@@ -2,7 +2,9 @@
 
 Each stage takes the session, the documents that the one before it kept, and the
 folder of the other tables.  All but the last return the columns of
-`documents`.  `run` writes each stage's result and reads it back, so a lost
+`documents`, further ones included, whatever their names.  Null texts count as
+empty and stay null; equal rows are one document, of which one stays; rows without a doc_id stay,
+as they can't be told apart; an empty table gives an empty result.  `run` writes each stage's result and reads it back, so a lost
 executor costs only work of the current stage.
 """
 
@@ -19,15 +21,22 @@ from citeaudit.llm import packing, quality, repeats, secrets, simhash
 from citeaudit.runtime import materialize
 
 
-ROWS_TO_PYTHON = 1000  # texts are long: fewer of them than Spark's default go to a Python task at once
+BATCH = {  # what goes to a Python task at once: texts are long, and some very long
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def in_small_batches(stage: Stage) -> Stage:
-    """`stage` with the session's Arrow batches set to ROWS_TO_PYTHON rows."""
+    """`stage` with the session's Arrow batches set to BATCH.
+
+    The setting has to hold while the result is computed, so it outlasts the call; `run` puts the caller's back.
+    """
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_TO_PYTHON)
+        for key, value in BATCH.items():
+            spark.conf.set(key, value)
         return stage(spark, docs, folder)
     return run_stage
 
@@ -77,7 +86,12 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to `documents`."""
+    before = {key: spark.conf.get(key) for key in BATCH}
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+    try:
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return docs
