@@ -5,7 +5,7 @@ Both sets are united before the articles are read, so each text is matched once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeaudit import params
@@ -67,3 +67,38 @@ def local_versus_english_ratings(spark: SparkSession, root: str, list_ids: tuple
             .where("listed or english_category is not null")  # not rated only by another edition
             .select("wiki_db", "source", "english_category", "local_status", "local_category",
                     (F.col("local_category") - F.col("english_category")).alias("gap"), "pages", "hits"))
+
+
+def rerating_response(spark: SparkSession, root: str, old_list: int = 3, new_list: int = 4,
+                      old: str = "2022-09", new: str = "2022-12") -> DataFrame:
+    """Whether pages drop sources whose rating moved more often than those whose rating stood.
+
+    Compares two fetches of the list and two text snapshots, on pages that are articles with a
+    text in both.  `excess` is the share of citing pages that dropped a source, less that for the
+    edition's unchanged sources.  Both snapshots are read in one scan.
+    """
+    tables = Tables(spark, root)
+    lookup = built_lookup(tables, [old_list, new_list])
+    rating = lambda list_id: F.max(F.when(F.col("list_id") == list_id, F.col("category")))
+    before, after = F.col("before"), F.col("after")
+    change = (F.when(before.isNull(), "added").when(after.isNull(), "removed").when(after < before, "lowered")
+              .when(after > before, "raised").otherwise("unchanged"))
+    ratings = lookup.groupBy("source").agg(rating(old_list).alias("before"), rating(new_list).alias("after")).select(
+        "source", change.alias("change"), F.lit(0).alias("first_pos"))
+    texts = tables.text_snapshots.where(F.col("snapshot").isin(old, new) & (F.col("page_namespace") == params.ARTICLE_NAMESPACE)
+                                        & F.col("revision_text").isNotNull())
+    cited = F.transform("hits", lambda h: F.struct(h["source"].alias("source"), h["change"].alias("change")))
+    none = F.array().cast("array<struct<source:string,change:string>>")
+    # A page has one text in a snapshot, apart from copies, so its sources there come together.
+    in_snapshot = lambda label: F.array_distinct(F.flatten(F.collect_set(F.when(F.col("snapshot") == label, F.col("cited")))))
+    pages = (with_hits(texts, ratings, ["source", "change"]).select("wiki_db", "page_id", "snapshot", F.coalesce(F.array_distinct(cited), none).alias("cited"))
+             .groupBy("wiki_db", "page_id").agg(F.count_distinct("snapshot").alias("n"), in_snapshot(old).alias("then"), in_snapshot(new).alias("now"))
+             .where("n = 2"))
+    pairs = pages.select("wiki_db", "then", "now", F.explode(F.array_union("then", "now")).alias("s")).select(
+        "wiki_db", "s.change", F.array_contains("then", F.col("s")).alias("was"), F.array_contains("now", F.col("s")).alias("is"))
+    count = lambda condition, name: F.count(F.when(condition, 1)).alias(name)
+    rows = pairs.groupBy("wiki_db", "change").agg(
+        count(F.col("was"), "cited"), count(F.col("was") & ~F.col("is"), "dropped"), count(~F.col("was"), "adopted"))
+    share = F.when(F.col("cited") > 0, F.col("dropped") / F.col("cited"))
+    usual = F.max(F.when(F.col("change") == "unchanged", F.col("dropped_share"))).over(Window.partitionBy("wiki_db"))
+    return rows.withColumn("dropped_share", share).withColumn("excess", F.col("dropped_share") - usual)

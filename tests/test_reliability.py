@@ -212,3 +212,29 @@ def test_group_expansion_report(spark, sf001, fetched):
                     expected[r.list_id, name, mode][i] += n
     got = {tuple(r)[:3]: list(r)[3:] for r in catalogs.group_expansion_report_job(spark, sf001).collect()}
     assert got == dict(expected) and len({k[2] for k in got}) == 2
+
+
+def test_rerating_response(spark, sf001, fetched):
+    old, new = fetched[0][3], fetched[0][4]
+    def change(s):
+        if s not in old or s not in new:
+            return "added" if s in new else "removed"
+        return "unchanged" if old[s] == new[s] else "lowered" if new[s] < old[s] else "raised"
+    cited = collections.defaultdict(dict)
+    for r in table(sf001, "text_snapshots"):
+        if r["snapshot"] in ("2022-09", "2022-12") and r["page_namespace"] == 0 and r["revision_text"] is not None:
+            cited[r["wiki_db"], r["page_id"]][r["snapshot"]] = set(named(r["revision_text"], old.keys() | new.keys()))
+    counts = collections.defaultdict(lambda: [0, 0, 0])
+    for (wiki, _), months in cited.items():
+        if len(months) == 2:
+            then, now = months["2022-09"], months["2022-12"]
+            for s in then | now:
+                for i, true in enumerate((s in then, s in then - now, s in now - then)):
+                    counts[wiki, change(s)][i] += true
+    share = {k: v[1] / v[0] if v[0] else None for k, v in counts.items()}
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in ratings.rerating_response(spark, sf001).collect()}
+    assert got.keys() == counts.keys() and len({c for _, c in got}) >= 3
+    for (wiki, c), values in got.items():
+        usual = share.get((wiki, "unchanged"))
+        excess = None if share[wiki, c] is None or usual is None else share[wiki, c] - usual
+        assert values == pytest.approx((*counts[wiki, c], share[wiki, c], excess))
