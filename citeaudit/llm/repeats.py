@@ -1,16 +1,21 @@
 """Find and remove passages that already occur earlier in a corpus, byte for byte.
 
-Prefix doubling names the string of 2, 4, 8 ... bytes at each position by the
-pair of names of its halves; Spark sorts (name, position) to find which names
-repeat.  Names here are 64-bit fingerprints, so tasks can double them without
-knowing other tasks' ranks, and only the lengths that decide are sorted:
+Prefix doubling ranks the strings of 2, 4, 8 ... bytes at each position by the
+pair of ranks of their halves, and goes on with the positions whose rank is not
+unique.  Sorting every position of a corpus so moves many times its size, so
+the early rounds run inside tasks on 64-bit names in place of ranks:
 
 1. Every window of `length` bytes has an anchor, the place of its smallest
-   `ANCHOR`-byte name.  Consecutive windows with one anchor form a run.  Sorting
-   (anchor name, run name, position) drops runs whose anchor name is unique,
-   and settles all but the first of equal runs: each of their windows repeats.
+   `ANCHOR`-byte name.  Consecutive windows with one anchor form a run.  Spark
+   sorts (anchor name, digest of the run's bytes, position): runs whose anchor name is
+   unique drop out, and all but the first of equal runs are settled.
 2. First runs that share an anchor name with others stay open.  Their text is
-   fetched, doubled up to `length`, and sorted again by window.
+   fetched and sorted by anchor name, and their positions are reranked at growing
+   offsets until they are unique or reach `length`.
+
+Names only choose what meets.  Equal names of different strings cost time and
+change no result: runs are equal by a 120-bit cryptographic digest of their
+bytes, windows by exact ranks.
 
 An anchor name with many runs would land in one task.  Such names are found in
 a sample and dealt out by run, then by window; tasks send equal ones only once.
@@ -46,28 +51,55 @@ def _pair(left: np.ndarray, right: np.ndarray, level: int) -> np.ndarray:
     return name
 
 
-def names(data: np.ndarray, lengths: tuple[int, ...]) -> list[np.ndarray]:
-    """For each length, ascending, the names of the strings of that length at every position."""
-    name, size, level, found = _BYTES[data], 1, 0, []
-    for length in lengths:
-        while 2 * size <= length:
-            name, size, level = _pair(name[:-size], name[size:], level), 2 * size, level + 1
-        n = len(data) - length + 1
-        found.append(name if size == length else _pair(name[:n], name[length - size:length - size + n], 32 + level))
-    return found
+def names(data: np.ndarray, length: int) -> np.ndarray:
+    """Names of the strings of `length` bytes at every position."""
+    name, size, level = _BYTES[data], 1, 0
+    while 2 * size <= length:
+        name, size, level = _pair(name[:-size], name[size:], level), 2 * size, level + 1
+    n = len(data) - length + 1
+    return name if size == length else _pair(name[:n], name[length - size:length - size + n], 32 + level)
+
+
+def ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """Ranks that are equal exactly where the strings of `length` bytes (8 or more) are, by prefix doubling.
+
+    The last `length` - 1 positions have no such string; their ranks mean nothing.
+    """
+    padded, n, size = np.concatenate([data, np.zeros(7, dtype=np.uint8)]), len(data), 8
+    key = np.zeros(n, dtype=np.uint64)
+    for at in range(8):
+        key = key << np.uint64(8) | padded[at:at + n]
+    rank, left = np.zeros(n, dtype=np.int64), np.arange(n)
+    while True:
+        order = np.argsort(key)
+        key, left = key[order], left[order]
+        old = rank[left]
+        new_key = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[:len(key)])
+        new_old = np.flatnonzero(np.concatenate([[True], old[1:] != old[:-1]])[:len(key)])
+        members = np.diff(np.append(new_key, len(key)))
+        # A rank is the place of its first member in the order of all positions, so unique ones stay right.
+        rank[left] = old + np.repeat(new_key, members) - np.repeat(new_old, np.diff(np.append(new_old, len(key))))
+        left = left[np.repeat(members > 1, members)]
+        if size == length or not len(left):
+            return rank
+        step = min(size, length - size)
+        key = (rank[left] << 32 | rank[np.minimum(left + step, n - 1)]).astype(np.uint64)
+        size += step
 
 
 def runs(text: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """Anchor name, run name and first window of each run; a run name's low 8 bits hold its number of windows."""
-    short, whole = names(np.frombuffer(text, dtype=np.uint8), (ANCHOR, length))
+    """Anchor name, two halves of a digest, and first window of each run; the first half's low 8 bits hold its number of windows."""
+    short, n = names(np.frombuffer(text, dtype=np.uint8), ANCHOR), len(text) - length + 1
     least, size, width = (short & ~PLACE) | np.arange(len(short), dtype=np.uint64), 1, length - ANCHOR + 1
     while 2 * size <= width:
         least, size = np.minimum(least[:-size], least[size:]), 2 * size
-    least = np.minimum(least[:len(whole)], least[width - size:width - size + len(whole)])
+    least = np.minimum(least[:n], least[width - size:width - size + n])
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    last = np.append(first[1:], len(whole)) - 1
-    run = (_pair(whole[first], whole[last], 63) & ~np.uint64(255)) | (last - first + 1).astype(np.uint64)
-    return short[(least[first] & PLACE).astype(np.int64)], run, first
+    last = np.append(first[1:], n) - 1
+    digests = np.frombuffer(b"".join(hashlib.blake2b(text[a:b], digest_size=16).digest() for a, b in zip(
+        first.tolist(), (last + length).tolist(), strict=True)), dtype=np.uint64).reshape(-1, 2)
+    run = (digests[:, 0] & ~np.uint64(255)) | (last - first + 1).astype(np.uint64)
+    return short[(least[first] & PLACE).astype(np.int64)], run, digests[:, 1], first
 
 
 def _followers(*keys: np.ndarray) -> np.ndarray:
@@ -91,12 +123,13 @@ def _anchored(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             found = [(i, *runs(t, length)) for i, t in sorted(_texts(batch), key=lambda x: x[0]) if len(t) >= length]
             if found:
-                name, run, start = (np.concatenate([f[k] for f in found]) for k in (1, 2, 3))
+                name, run, rest, start = (np.concatenate([f[k] for f in found]) for k in (1, 2, 3, 4))
                 doc = np.repeat(np.array([f[0] for f in found], dtype=np.int64), [len(f[1]) for f in found])
-                again = _followers(name, run) & ~_followers(name, run, doc, start)
+                again = _followers(name, run, rest) & ~_followers(name, run, rest, doc, start)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                    name.view(np.int64), run.view(np.int64), doc, start.astype(np.int32), again)], ["name", "run", "doc_id", "start", "again"])
-    return docs.select("doc_id", "text").mapInArrow(find, "name long, run long, doc_id long, start int, again boolean")
+                    name.view(np.int64), run.view(np.int64), rest.view(np.int64), doc, start.astype(np.int32), again)],
+                    ["name", "run", "rest", "doc_id", "start", "again"])
+    return docs.select("doc_id", "text").mapInArrow(find, "name long, run long, rest long, doc_id long, start int, again boolean")
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -117,11 +150,11 @@ def _settle(frequent: list[int]):
     """Task over runs sorted by anchor name: repeated runs, and open first ones; all others are dropped."""
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, "name"):
-            name, run, doc, start, again = (table[c].to_numpy() for c in ("name", "run", "doc_id", "start", "again"))
-            order = np.lexsort((start, doc, run, name, again))
-            name, run, doc, start, again = (x[order] for x in (name, run, doc, start, again))
+            name, run, rest, doc, start, again = (table[c].to_numpy() for c in ("name", "run", "rest", "doc_id", "start", "again"))
+            order = np.lexsort((start, doc, rest, run, name, again))
+            name, run, rest, doc, start, again = (x[order] for x in (name, run, rest, doc, start, again))
             new_name = np.concatenate([[True], name[1:] != name[:-1]]) | (again != np.roll(again, 1))
-            new_run = new_name | np.concatenate([[True], run[1:] != run[:-1]])
+            new_run = new_name | np.concatenate([[True], (run[1:] != run[:-1]) | (rest[1:] != rest[:-1])])
             first = np.flatnonzero(new_run)[np.cumsum(new_run) - 1]
             repeated = again | (doc != doc[first]) | (start != start[first])
             group = np.cumsum(new_name) - 1
@@ -169,11 +202,11 @@ def _compare(length: int):
                 counts = np.maximum(0, sizes - length + 1)
                 row = np.repeat(np.arange(len(sizes)), counts)
                 shift = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-                name = names(data, (length,))[0][(ends - sizes)[row] + shift]
+                rank = ranks(data, length)[(ends - sizes)[row] + shift]
                 at, of = start[row] + shift, doc[row]
-                order = np.lexsort((at, of, name))
-                name, at, of = name[order], at[order], of[order]
-                new = np.concatenate([[True], name[1:] != name[:-1]])
+                order = np.lexsort((at, of, rank))
+                rank, at, of = rank[order], at[order], of[order]
+                new = np.concatenate([[True], rank[1:] != rank[:-1]])
                 first = np.flatnonzero(new)[np.cumsum(new) - 1]
                 later = (of != of[first]) | (at != at[first])
                 spans.append((of[later], at[later]))

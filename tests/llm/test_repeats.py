@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from citeaudit.llm import repeats
@@ -39,9 +40,22 @@ def corpus(seed):
     return dict(enumerate(texts))
 
 
-@pytest.mark.parametrize("frequent", [2, 50])
-def test_matches_a_search_through_all_windows(spark, tmp_path, monkeypatch, frequent):
+def test_ranks_are_equal_exactly_where_strings_are():
+    rng = random.Random(1)
+    for length, letters, n in [(8, b"ab", 300), (23, b"ab", 900), (100, b"a", 400), (100, b"abc", 100), (64, b"a\0", 500)]:
+        part = bytes(rng.choices(letters, k=n))
+        data = part + b"c" + part[n // 3:] + part
+        got, seen = repeats.ranks(np.frombuffer(data, dtype=np.uint8), length).tolist(), {}
+        pairs = {(got[i], data[i:i + length]) for i in range(len(data) - length + 1)}
+        assert len(pairs) == len({r for r, _ in pairs}) == len({w for _, w in pairs})
+
+
+@pytest.mark.parametrize("frequent, names", [(2, 2**64), (50, 2**64), (2, 1), (50, 3)])
+def test_matches_a_search_through_all_windows(spark, tmp_path, monkeypatch, frequent, names):
+    """Also where different strings share names, as there are only `names` of them."""
     monkeypatch.setattr(repeats, "FREQUENT", frequent)
+    if names < 2**64:
+        monkeypatch.setattr(repeats, "names", lambda data, length: data[:len(data) - length + 1].astype(np.uint64) % np.uint64(names) << np.uint64(40))
     texts = corpus(frequent)
     df = spark.createDataFrame([(i, t, 1, "x", True) for i, t in texts.items()], "doc_id long, text string, start int, found string, open boolean")
     df.repartition(6).write.parquet(f"{tmp_path}/documents.parquet")
