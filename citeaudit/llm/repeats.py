@@ -36,6 +36,7 @@ from citeaudit.runtime import materialize
 
 LENGTH, ANCHOR = 100, 24
 SAMPLE_DOCS, FREQUENT = 10_000, 50  # a name with so many different runs in so many texts is dealt out
+RANKED_AT_ONCE = 1 << 14  # bytes; a larger group is ranked whole
 PLACE = np.uint64((1 << 28) - 1)  # low bits that hold a position while names are compared
 _RNG = np.random.default_rng(3)
 _BYTES = _RNG.integers(0, 2**64, 256, dtype=np.uint64)
@@ -189,27 +190,39 @@ def _opened(frequent: list[int], length: int, column: str):
     return fetch
 
 
+def _later(same: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those windows (doc, start) for which an earlier one has an equal `same`."""
+    order = np.lexsort((start, doc, same))
+    same, doc, start = same[order], doc[order], start[order]
+    new = np.concatenate([[True], same[1:] != same[:-1]])[:len(same)]
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    later = (doc != doc[first]) | (start != start[first])
+    return doc[later], start[later]
+
+
 def _compare(length: int):
     """Task over passages sorted by key: spans of windows that start earlier in another or the same text."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, "key"):
-            doc, start, again = (table[c].to_numpy() for c in ("doc_id", "start", "again"))
-            sizes = np.array([len(p) for p in table["passage"].to_pylist()])
-            ends = np.cumsum(sizes)
-            data = np.frombuffer(b"".join(table["passage"].to_pylist()), dtype=np.uint8)
+            key, doc, start, again = (table[c].to_numpy() for c in ("key", "doc_id", "start", "again"))
+            passages = table["passage"].to_pylist()
+            sizes = np.array([len(p) for p in passages])
+            groups = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+            members = np.diff(np.append(groups, len(key)))
+            alone = np.repeat(np.maximum.reduceat(sizes, groups) <= length, members)
             spans = [(doc[again], start[again])]
-            if len(data):
-                counts = np.maximum(0, sizes - length + 1)
-                row = np.repeat(np.arange(len(sizes)), counts)
+            # Groups of single windows need no ranks.
+            rows, codes = np.flatnonzero(alone & ~again), {}
+            spans.append(_later(np.array([codes.setdefault(passages[i], len(codes)) for i in rows], dtype=np.int64), doc[rows], start[rows]))
+            # The others are ranked a few whole groups at a time, which stay in the processor's cache.
+            part = np.repeat(np.add.reduceat(np.where(alone, 0, sizes), groups).cumsum() // RANKED_AT_ONCE, members)
+            rows = np.flatnonzero(~alone & ~again)
+            for rows in np.split(rows, np.flatnonzero(np.diff(part[rows])) + 1) if len(rows) else ():
+                counts, ends = sizes[rows] - length + 1, np.cumsum(sizes[rows])
+                row = np.repeat(np.arange(len(rows)), counts)
                 shift = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-                rank = ranks(data, length)[(ends - sizes)[row] + shift]
-                at, of = start[row] + shift, doc[row]
-                order = np.lexsort((at, of, rank))
-                rank, at, of = rank[order], at[order], of[order]
-                new = np.concatenate([[True], rank[1:] != rank[:-1]])
-                first = np.flatnonzero(new)[np.cumsum(new) - 1]
-                later = (of != of[first]) | (at != at[first])
-                spans.append((of[later], at[later]))
+                rank = ranks(np.frombuffer(b"".join([passages[i] for i in rows]), dtype=np.uint8), length)
+                spans.append(_later(rank[(ends - sizes[rows])[row] + shift], doc[rows][row], start[rows][row] + shift))
             of, at = (np.concatenate([s[k] for s in spans]) for k in (0, 1))
             order = np.lexsort((at, of))
             of, at = of[order], at[order].astype(np.int64)
