@@ -1,7 +1,9 @@
 """Graph, model and similarity jobs against brute-force computations on small inputs."""
 
 import collections
+import datetime as dt
 import itertools
+import re
 import tempfile
 
 import numpy as np
@@ -9,6 +11,7 @@ import pytest
 
 from citeaudit import schemas
 from citeaudit.plans import graph, model, similar
+from citeaudit.runtime import materialize
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +111,31 @@ def test_propagation_matches_harmonic_solution(spark, sf0001):
         assert 1 <= got[h].score <= 5
 
 
+@pytest.mark.parametrize("job, expected", [
+    (graph.source_cocitation_components, {(1, 1, 2), (2, 1, 2)}),
+    (graph.source_cocitation_rank, {(1, 0.5, 1), (2, 0.5, 2)}),
+    (graph.reliability_propagation, {("c.org", 3.0, 2, 2)}),
+])
+def test_page_tables_are_not_broadcast(spark, tmp_path, monkeypatch, job, expected):
+    ts = dt.datetime(2023, 2, 1, tzinfo=dt.timezone.utc)
+    # Made-up articles: each cites two rated hosts and one unrated host.
+    text = "".join(f"<ref>https://{host}/x</ref>" for host in ("a.com", "b.com", "c.org"))
+    articles = [("enwiki", page, 0, f"P{page}", page, ts, text, "2023-02") for page in range(1, 5)]
+    ratings = [(101, 1, "A", "Generally reliable", None, None, None, "a.com"),
+               (101, 2, "B", "Blacklisted", None, None, None, "b.com")]
+    spark.createDataFrame(articles, schemas.ARTICLES).write.parquet(f"{tmp_path}/articles.parquet")
+    spark.createDataFrame(ratings, schemas.RATING_ROWS).write.parquet(f"{tmp_path}/rating_rows.parquet")
+    plans = []
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, *args)
+    monkeypatch.setattr(graph, "materialize", noted)
+    assert {tuple(row) for row in noted(job(spark, str(tmp_path))).collect()} == expected
+    # A join by page that broadcasts one side sends all pages through the driver.
+    assert not [plan for plan in plans if re.search(r"Broadcast\w*Join \[wiki_db", plan)]
+
+
 def test_rating_model_beats_majority_share(spark, sf001):
     import glob
     import json
@@ -121,7 +149,6 @@ def test_rating_model_beats_majority_share(spark, sf001):
 
 
 def test_similar_citations_find_exactly_the_close_pairs(spark):
-    import datetime as dt
     root = tempfile.mkdtemp(prefix="citeaudit-similar-")
     ts = dt.datetime(2023, 2, 1, tzinfo=dt.timezone.utc)
     # Made-up citations: page 1 in two editions shares a near-identical reference.
