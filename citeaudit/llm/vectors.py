op8_embedding_near_dedup: compare each pair of vectors once

Symptom: Matching near-duplicate vectors used 1367 CPU seconds per GB of input, 485 of them in Python.
Evidence: Every vector was written once for each list it can match in, both vectors of a pair searched for each other, and Python took the vectors apart one by one.
Fix: Vectors are written once with their list numbers, only the one whose list comes first searches, counting for both, and vectors reach numpy as whole Arrow columns.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 289 -> 242 s, shuffle 0.20 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4277 -> 1407 s, shuffle 6.73 -> 3.73 GB, spill 60.53 -> 12.44 GB, read 2.46 -> 2.04 GB, longest task 77 -> 32 s, peak JVM execution memory of a task 138 -> 103 MB; with hot keys, at 0.6 GB of input CPU 264 -> 235 s, shuffle 0.14 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -7,7 +7,8 @@ that can hold a match: one whose border with its own lies within the radius of
 the wanted cosine.  Table lookups give its distance to each coded vector, and
 whatever lies within the radius plus the coded vector's error is reranked.  By
 the triangle inequality no match is lost, whatever the centres and codes are,
-so these may be fitted on a sample of about `SAMPLE` vectors.
+so these may be fitted on a sample of about `SAMPLE` vectors.  As both vectors of
+a match would find each other, only the one whose own list comes first asks.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,16 +78,18 @@ class Index:
 
     def close(self, asked: np.ndarray, codes: np.ndarray, errors: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of residuals `asked` and coded ones that may lie within `radius`."""
-        total = np.zeros((len(asked), len(codes)), dtype=np.float32)
+        total = np.zeros((len(codes), len(asked)), dtype=np.float32)  # a row for each code, so that lookups copy whole rows
         for i, (cut, book) in enumerate(zip(self.cuts, self.books, strict=True)):
-            total += _distances(asked[:, cut], book).astype(np.float32)[:, codes[:, i]]
-        return np.nonzero(total <= ((radius + errors + SLACK)**2 + SLACK).astype(np.float32))
+            total += _distances(book, asked[:, cut]).astype(np.float32)[codes[:, i]]
+        stored, asking = np.nonzero(total <= ((radius + errors + SLACK)**2 + SLACK).astype(np.float32)[:, None])
+        return asking, stored
 
 
-def _table(vectors: pd.Series, width: int) -> np.ndarray:
+def _table(vectors: pa.ListArray | pd.Series, width: int) -> np.ndarray:
+    if isinstance(vectors, pd.Series):
+        vectors = pa.array(vectors, type=pa.list_(pa.float64()))
     out = np.zeros((len(vectors), width))
-    for row, v in zip(out, vectors, strict=True):
-        row[:len(v)] = v
+    out[np.arange(width) < vectors.value_lengths().to_numpy(zero_copy_only=False)[:, None]] = vectors.flatten().to_numpy()
     return out
 
 
@@ -106,37 +110,40 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     @F.pandas_udf("home int, probed array<int>")
     def filed(rows: pd.Series) -> pd.DataFrame:
         home, probed = index.value.probes(_unit(_table(rows, width)), radius)
-        return pd.DataFrame({"home": home.astype(np.int32), "probed": [np.flatnonzero(p).astype(np.int32) for p in probed]})
+        return pd.DataFrame({"home": home.astype(np.int32), "probed": [
+            (own + np.flatnonzero(p[own:])).astype(np.int32) for own, p in zip(home, probed, strict=True)]})
 
-    def match(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for rows, at in zip(frame["rows"], frame["list"], strict=True):
-                yield _cell(index.value, pd.DataFrame.from_records(list(rows)), at, width, radius, cosine)
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, at in zip(batch["rows"], batch["list"].to_pylist(), strict=True):
+                yield _cell(index.value, rows.values, at, width, radius, cosine)
 
-    placed = materialize(vectors.withColumn("f", filed("vector")).select(
-        "id", "label", "vector", "copies", "f.home", F.explode("f.probed").alias("list")), "probes")
-    # Asking and filed rows of a list are cut into parts; every two parts meet in one cell.
+    placed = materialize(vectors.withColumn("f", filed("vector")).select("id", "label", "vector", "copies", "f.home", "f.probed"), "probes").withColumn(
+        "list", F.explode("probed"))
+    # The rows of a list are cut into parts; those of part a ask the filed ones of part b in cell (a, b).
     parts = placed.groupBy("label", "list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     every = F.sequence(F.lit(0), F.col("parts") - 1)
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    filed_here = F.when(F.col("home") == F.col("list"), F.transform(every, lambda p: F.struct(p.alias("a"), own.alias("b"), F.lit(True).alias("filed"))))
-    asks = F.transform(every, lambda p: F.struct(own.alias("a"), p.alias("b"), F.lit(False).alias("filed")))
-    cells = placed.join(parts, ["label", "list"]).withColumn("cell", F.explode(F.concat(asks, F.coalesce(filed_here, F.array().cast(
-        "array<struct<a:int,b:int,filed:boolean>>"))))).groupBy("label", "list", "cell.a", "cell.b").agg(
-        F.collect_list(F.struct("id", "vector", "copies", "cell.filed")).alias("rows"))
-    found = materialize(cells.select("list", "rows").mapInPandas(match, "id long, n long, root long"), "matches")
+    own, at_home = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), F.col("home") == F.col("list")
+    cell = lambda a, b, asks, is_filed: F.struct(a.alias("a"), b.alias("b"), asks.alias("asks"), is_filed.alias("filed"))
+    # Two filed rows meet once: in the cell of their part, or where the lower part asks the higher one.
+    asks = F.transform(F.filter(every, lambda p: ~at_home | (p > own)), lambda p: cell(own, p, F.lit(True), F.lit(False)))
+    filed_here = F.transform(F.filter(every, lambda p: at_home), lambda p: cell(p, own, p == own, F.lit(True)))
+    cells = placed.join(parts, ["label", "list"]).withColumn("cell", F.explode(F.concat(asks, filed_here))).groupBy(
+        "label", "list", "cell.a", "cell.b").agg(F.collect_list(F.struct("id", "vector", "copies", "cell.asks", "cell.filed")).alias("rows"))
+    found = materialize(cells.select("list", "rows").mapInArrow(match, "id long, n long, root long"), "matches")
     links = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("id").agg((F.sum("n") - 1).alias("n_links"))
     return counts.join(links, counts["id"] == links["node"], "left").select("id", "n_links", F.coalesce("component", "id").alias("component"))
 
 
-def _cell(index: Index, rows: pd.DataFrame, at: int, width: int, radius: float, cosine: float) -> pd.DataFrame:
-    """For each asking row the number of vectors matched among the filed ones, itself included, and the smallest id they lead to."""
-    ids, place = np.unique(rows["id"].to_numpy(), return_inverse=True)
-    units, filed = _unit(_table(rows["vector"], width)), rows["filed"].to_numpy(bool)
-    stored, asking = np.flatnonzero(filed), np.flatnonzero(~filed)
+def _cell(index: Index, rows: pa.StructArray, at: int, width: int, radius: float, cosine: float) -> pa.RecordBatch:
+    """For each id the number of vectors matched in this cell, itself included, and the smallest id they lead to."""
+    column = lambda name: rows.field(name).to_numpy(zero_copy_only=False)
+    ids, place = np.unique(column("id"), return_inverse=True)
+    units, asks, filed = _unit(_table(rows.field("vector"), width)), column("asks"), column("filed")
+    stored, asking = np.flatnonzero(filed), np.flatnonzero(asks)
     codes, errors = index.encode(units[stored] - index.centres[at])
-    copies, counts, roots = rows["copies"].to_numpy(), np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
+    copies, counts, roots = column("copies"), np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
     for start in range(0, len(asking) if len(stored) else 0, 128):
         part = asking[start:start + 128]
         a, b = index.close(units[part] - index.centres[at], codes, errors, radius)
@@ -145,9 +152,11 @@ def _cell(index: Index, rows: pd.DataFrame, at: int, width: int, radius: float,
             same = (units[x] * units[y]).sum(1) >= cosine
             x, y = x[same], y[same]
             np.add.at(counts, place[x], copies[y])
+            once = ~filed[x]  # a filed row that asks is asked by the other one too
+            np.add.at(counts, place[y[once]], copies[x[once]])
             roots = local_roots(len(ids), place[x], place[y], roots)
     hit = np.flatnonzero((counts > 0) | (roots != np.arange(len(ids))))
-    return pd.DataFrame({"id": ids[hit], "n": counts[hit], "root": ids[roots[hit]]})
+    return pa.RecordBatch.from_pydict({"id": ids[hit], "n": counts[hit], "root": ids[roots[hit]]})
 
 
 def near_duplicate_vectors(rows: DataFrame, cosine: float = COSINE) -> DataFrame:

@@ -52,3 +52,22 @@ def test_matches_all_pairs(spark, tmp_path, monkeypatch, part_rows):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vectors.near_duplicate_vectors(empty).count() == 0
+
+
+def test_vectors_are_filed_once(spark, monkeypatch):
+    """A vector that can match in several lists is written with the numbers of those lists, not once for each."""
+    written = {}
+    monkeypatch.setattr(vectors, "materialize", lambda df, name, write=vectors.materialize: written.setdefault(name, write(df, name)))
+    drawn = np.random.default_rng(3).normal(size=(200, 8)).tolist()
+    rows = spark.createDataFrame([(i, v, 0) for i, v in enumerate(drawn)], "vec_id long, embedding array<double>, label int")
+    assert vectors.near_duplicate_vectors(rows).count() == 200
+    assert written["probes"].count() == 200
+
+
+def test_rows_that_share_an_id_are_one_node(spark):
+    a, b = [1.0, 0.0, 0.0], [0.0, 0.0, 1.0]
+    rows = spark.createDataFrame([(5, a, 0), (5, b, 0), (7, [1.0, 0.01, 0.0], 0), (8, [-0.0, 0.01, 1.0], 0), (9, [-0.0, 0.01, 1.0], 1), (10, [0.0, 0.01, 1.0], 1)],
+                                 "vec_id long, embedding array<double>, label int")
+    got = vectors.near_duplicate_vectors(rows).orderBy("vec_id").collect()
+    assert [(r.vec_id, r.n_links, r.component_id, r.kept) for r in got] == [
+        (5, 3, 5, True), (5, 3, 5, True), (7, 1, 5, False), (8, 1, 5, False), (9, 1, 9, True), (10, 1, 9, False)]
