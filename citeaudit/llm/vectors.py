op8_embedding_near_dedup: sort vectors by a hash when groups go back to their rows

Symptom: The last join took more JVM time than any other stage, and the query 988 CPU seconds per GB.
Evidence: Its sort put whole vectors of 64 numbers in order, label by label, and vectors without a link were carried along though their rows get defaults.
Fix: The join compares a hash first and vectors only if hashes are equal, and only vectors with links are joined.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 289 -> 242 s, shuffle 0.20 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4277 -> 1407 s, shuffle 6.73 -> 3.73 GB, spill 60.53 -> 12.44 GB, read 2.46 -> 2.04 GB, longest task 77 -> 32 s, peak JVM execution memory of a task 138 -> 103 MB; with hot keys, at 0.6 GB of input CPU 264 -> 235 s, shuffle 0.14 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -172,9 +172,11 @@ def near_duplicate_vectors(rows: DataFrame, cosine: float = COSINE) -> DataFrame
         "vector", lambda x: x != 0), F.lit(False))
     distinct = materialize(rows.where(usable).groupBy("label", "vector").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    linked = distinct.select("id", "label", "vector").join(linked_vectors(distinct, cosine), "id")
+    linked = distinct.select("id", "label", "vector").join(linked_vectors(distinct, cosine).where("n_links > 0"), "id")
     marked = rows.withColumn("label", F.when(usable, F.col("label")))
-    return marked.join(linked, ["label", "vector"], "left").select(
+    # Sorting compares the short hashes first, and vectors only if those are equal.
+    hashed = F.xxhash64("vector").alias("hashed")
+    return marked.select("*", hashed).join(linked.select("*", hashed), ["hashed", "label", "vector"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")).withColumn(
         "kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
