@@ -183,7 +183,7 @@ def _behind(column: str, default: Column) -> Column:
 
 
 def _stitched_costs(chunks: DataFrame) -> DataFrame:
-    """conv_id, chunk, kinds and `end`, the costs behind each chunk (up to a constant)."""
+    """conv_id, chunk, kinds, `end`, the costs behind each chunk (up to a constant), and `whole`: whether it is all of its conversation."""
     last = F.array(*map(F.lit, END))
 
     @F.pandas_udf("array<int>")
@@ -192,10 +192,11 @@ def _stitched_costs(chunks: DataFrame) -> DataFrame:
         return pd.Series([fixed_up(k, vector(a), vector(b), vector(c)) for k, a, b, c in zip(kinds, old_end, old_start, end, strict=True)], dtype=object)
 
     runs = chunks.select("conv_id", "chunk", "kinds", last.alias("end"), run("kinds", last, F.lit(None).cast("array<int>"), last).alias("start"))
+    whole = F.count("*").over(Window.partitionBy("conv_id")) == 1
     while True:
-        runs = materialize(runs.withColumn("found", _behind("start", last)), "costs")
+        runs = materialize(runs.withColumns({"found": _behind("start", last), "whole": whole}), "costs")
         if runs.where("found != end").isEmpty():
-            return runs.select("conv_id", "chunk", "kinds", "end")
+            return runs.select("conv_id", "chunk", "kinds", "end", "whole")
         again = runs.where("found != end").select("conv_id", "chunk", "kinds", F.col("found").alias("end"), run("kinds", "end", "start", "found").alias("start"))
         runs = runs.where("found = end").select("conv_id", "chunk", "kinds", "end", "start").unionByName(again)
 
@@ -218,8 +219,8 @@ def repair(turns: DataFrame, chunk_turns: int = CHUNK_TURNS) -> DataFrame:
     def exits(kinds: pd.Series, end: pd.Series) -> pd.Series:
         return pd.Series([[trace(k, tuple(map(int, e)), state, False)[1] for state in range(4)] for k, e in zip(kinds, end, strict=True)], dtype=object)
 
-    # For each chunk of thousands of turns a few numbers come together here.
-    led = costs.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("chunk", "end", exits("kinds", "end").alias("exits")))).alias("all"))
+    # Only chunks with neighbours are stitched.  For each, of thousands of turns, a few numbers come together here.
+    led = costs.where("not whole").groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("chunk", "end", exits("kinds", "end").alias("exits")))).alias("all"))
     entered = F.aggregate("all", F.array(F.lit(START)), lambda states, c: F.concat(states, F.array(F.get(c["exits"], F.element_at(states, -1)))))
     entered = led.select(F.posexplode(F.arrays_zip("all", entered.alias("state"))).alias("at", "c"), F.size("all").alias("n")).where("at < n").select(
         "c.all.chunk", "c.all.end", "c.state", (F.col("at") == F.col("n") - 1).alias("last"))
@@ -231,8 +232,11 @@ def repair(turns: DataFrame, chunk_turns: int = CHUNK_TURNS) -> DataFrame:
         return pd.DataFrame([_edited(k, t, g, tuple(map(int, e)), int(s), bool(z)) for k, t, g, e, s, z in zip(
             kinds, turns, gone, end, state, last, strict=True)], columns=["audit", "cost", "repaired"])
 
-    return chunks.join(entered, "chunk").join(seams, "chunk").select(
-        "conv_id", "chunk", edited("kinds", "turns", "gone", "end", "state", "last").alias("e"), "blank", "duplicate", "truncated",
+    # Written, as the planner then knows its size: few conversations have several chunks, and a small table spares a shuffle of all turns.
+    stitched = materialize(entered.join(seams, "chunk"), "stitched")
+    return chunks.join(stitched, "chunk", "left").select(
+        "conv_id", "chunk", edited("kinds", "turns", "gone", F.coalesce("end", F.array(*map(F.lit, END))), F.coalesce("state", F.lit(START)), F.coalesce(
+            "last", F.lit(True))).alias("e"), "blank", "duplicate", "truncated",
         (F.col("illegal") + F.coalesce("seam", F.lit(0))).alias("illegal")).select("conv_id", "chunk", "e.*", "blank", "duplicate", "truncated", "illegal")
 
 

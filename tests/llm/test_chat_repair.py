@@ -87,3 +87,17 @@ def test_fixed_up_stops_where_runs_agree():
 def test_no_turns(spark):
     empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat_repair.repair_digests(empty).count() == 0
+
+
+def test_whole_conversations_are_not_stitched(spark, monkeypatch):
+    written = {}
+
+    def write(df, name, materialize=chat_repair.materialize):
+        written[name] = materialize(df, name)
+        return written[name]
+
+    monkeypatch.setattr(chat_repair, "materialize", write)
+    turns = spark.range(48).selectExpr("least(id div 4, 10) conv_id", "id turn", "if(id % 2 = 0, 'user', 'assistant') role", "concat(id, '.') text")
+    pieces = [r["count"] for r in chat_repair.repair(turns, 5).groupBy("conv_id").count().collect()]
+    assert len(pieces) == 11 and 1 in pieces and max(pieces) > 1
+    assert written["stitched"].count() == sum(n for n in pieces if n > 1)
